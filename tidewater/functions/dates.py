@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.functions.calendar import english_month_number
 
 # Date cells that mean "no date" (compared trimmed and lower-cased).
 DATE_PLACEHOLDERS = ("", "pending", "tbd", "tbc", "cancelled", "end sep", "nan", "none", "n/a", "-")
 
-_ISO = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-_NUMERIC_YEAR_LAST = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
-_DASHED_YEAR_LAST = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
-_TEXT_MONTH = r"^(\d{1,2})\s+([A-Za-z]+)\s+(\d{4})$"
+_TIME = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?"
+_ISO = r"^(\d{4}[-/]\d{1,2}[-/]\d{1,2})" + _TIME + "$"
+
+# (pattern the trimmed text must match, formats tried in order).
+_YEAR_LAST_FORMATS = (
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", ("M/d/yyyy", "d/M/yyyy")),
+    (r"^\d{1,2}-\d{1,2}-\d{4}$", ("M-d-yyyy", "d-M-yyyy")),
+    (r"^\d{1,2}/\d{1,2}/\d{2}$", ("M/d/yy", "d/M/yy")),
+    (r"^\d{1,2} [A-Za-z]{3} \d{4}$", ("d MMM yyyy",)),
+    (r"^\d{1,2} [A-Za-z]+ \d{4}$", ("d MMMM yyyy",)),
+)
 
 
 def make_date_or_null(year: Column, month: Column, day: Column) -> Column:
     """A calendar date from parts, null when the parts name no valid date."""
-    text = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.when(
-        year.isNotNull() & month.isNotNull() & day.isNotNull(),
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
-    )
+    text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
+    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(text, "y-M-d"))
 
 
 def parse_date_text(text: Column) -> Column:
@@ -31,35 +34,15 @@ def parse_date_text(text: Column) -> Column:
     Accepted: ``yyyy-MM-dd`` / ``yyyy/MM/dd`` with an optional time (dropped);
     ``a/b/yyyy``, ``a-b-yyyy`` and ``a/b/yy`` (20yy), month first when that is
     a valid date, else day first; ``d Mon yyyy`` / ``d Month yyyy`` in
-    English. Placeholders, junk and impossible dates give null.
+    English, any case. Placeholders, junk and impossible dates give null.
     """
-    t = F.trim(text)
-    low = F.lower(t)
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast("int")
-
-    iso = make_date_or_null(grp(_ISO, 1), grp(_ISO, 2), grp(_ISO, 3))
-
-    def year_last(pattern: str) -> Column:
-        a, b, y = grp(pattern, 1), grp(pattern, 2), grp(pattern, 3)
-        y_text = F.regexp_extract(t, pattern, 3)
-        year = F.when(F.length(y_text) == 2, y + 2000).otherwise(y)
-        return F.coalesce(make_date_or_null(year, a, b), make_date_or_null(year, b, a))
-
-    text_month = make_date_or_null(
-        grp(_TEXT_MONTH, 3),
-        english_month_number(F.regexp_extract(t, _TEXT_MONTH, 2)),
-        grp(_TEXT_MONTH, 1),
-    )
-    return (
-        F.when(t.isNull() | low.isin(*DATE_PLACEHOLDERS), F.lit(None).cast("date"))
-        .when(t.rlike(_ISO), iso)
-        .when(t.rlike(_NUMERIC_YEAR_LAST), year_last(_NUMERIC_YEAR_LAST))
-        .when(t.rlike(_DASHED_YEAR_LAST), year_last(_DASHED_YEAR_LAST))
-        .when(t.rlike(_TEXT_MONTH), text_month)
-        .otherwise(F.lit(None).cast("date"))
-    )
+    t = F.regexp_replace(F.trim(text), r"\s+", " ")
+    iso_day = F.regexp_replace(F.regexp_extract(t, _ISO, 1), "/", "-")
+    expr = F.when(t.isNull() | F.lower(t).isin(*DATE_PLACEHOLDERS), F.lit(None).cast("date"))
+    expr = expr.when(t.rlike(_ISO), F.try_to_date(iso_day, "yyyy-M-d"))
+    for pattern, formats in _YEAR_LAST_FORMATS:
+        expr = expr.when(t.rlike(pattern), F.coalesce(*[F.try_to_date(t, f) for f in formats]))
+    return expr.otherwise(F.lit(None).cast("date"))
 
 
 def days_between(later: Column, earlier: Column) -> Column:
