@@ -6,6 +6,11 @@ a third of the work. Here the rows are range-partitioned on (group, order)
 so a large group spans many tasks; each task numbers its rows locally, a
 tiny table of per-(partition, group) counts gives each partition its offset,
 and the offset is added back. Work stays proportional to rows per task.
+
+The range-partitioned rows are checkpointed once before they are used by
+both the local numbering and the count table: range boundaries come from a
+sample, and a sample of rows arriving from a shuffle can differ between two
+evaluations, so both branches must read one materialised partitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def positions(
     df: DataFrame,
@@ -29,7 +36,8 @@ def positions(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_cols)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     counts = local.groupBy("_pid", *group_cols).agg(F.max("_local").alias("_cnt"))
@@ -37,3 +45,24 @@ def positions(
     offsets = counts.select("_pid", *group_cols, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     joined = local.join(offsets, on=["_pid", *group_cols], how="inner") if group_cols else local.join(offsets, "_pid")
     return joined.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_pid", "_local", "_off")
+
+
+def running_sums(df: DataFrame, order_cols: list[Column], value_cols: list[str], prefix: str = "cum_",
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``cum_<v>`` = sum of ``v`` over all rows up to and including this one in ``order_cols`` order.
+
+    Same scheme as :func:`positions`: range partitions, local running sums,
+    and per-partition totals turned into offsets from a tiny table.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local_w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"_l_{v}": F.sum(v).over(local_w) for v in value_cols})
+    totals = local.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    out = local.join(F.broadcast(offsets), "_pid")
+    out = out.withColumns({f"{prefix}{v}": F.col(f"_l_{v}") + F.col(f"_o_{v}") for v in value_cols})
+    return out.drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols])
