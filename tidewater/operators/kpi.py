@@ -335,3 +335,12 @@ def kpi_distributions(ships: DataFrame) -> DataFrame:
         .groupBy("kpi_id", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def dashboard_by(rows: DataFrame, group_col: str) -> DataFrame:
+    """The five dashboard KPIs per value of ``group_col`` (one row per group and KPI)."""
+    base = with_kpi_inputs(rows)
+    measures = kpi_measures()
+    agg = base.groupBy(group_col).agg(*[e.alias(k) for k, e in measures.items()])
+    long = agg.select(group_col, F.inline(F.array(*[_kpi_struct(k) for k in KPI_IDS])))
+    return long.withColumn("level", kpi_level_by_id(F.col("kpi_id"), F.col("value")))
