@@ -38,3 +38,23 @@ def test_by_group_kpi4_counts_sum_to_rows(spark, sf001):
         .agg(F.sum("n")).first()[0]
     )
     assert got == rows.filter(F.col("port_chargement").isNotNull()).count()
+
+
+def test_scorecard_export_is_one_file(spark, sf001, tmp_out):
+    import os
+
+    out = os.path.join(tmp_out, "card")
+    n = kpis.write_scorecard(spark, sf001, out)
+    assert n == kpis.carrier_scorecard(spark, sf001).count()
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
+
+
+def test_cleaned_dataset_partitioned_by_year(spark, sf001, tmp_out):
+    import os
+
+    from tidewater.plans import cleaning
+
+    out = os.path.join(tmp_out, "clean")
+    n = cleaning.write_cleaned(spark, sf001, out)
+    assert n == cleaning.clean_shipment_file(spark, sf001).count()
+    assert any(d.startswith("year=") for d in os.listdir(out))

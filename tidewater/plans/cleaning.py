@@ -144,3 +144,9 @@ def cleaning_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         F.round(F.median("eta_deviation"), 1).alias("eta_deviation_median"),
     )
     return {"missing_values": reports.missing_value_report(ingest_shipment_file(spark, data_dir)), "quality": quality}
+
+
+def write_cleaned(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> int:
+    """Write the cleaned dataset partitioned by year; return the number of rows written."""
+    clean_shipment_file(spark, data_dir).write.mode("overwrite").partitionBy("year").format(fmt).save(out_dir)
+    return spark.read.format(fmt).load(out_dir).count()

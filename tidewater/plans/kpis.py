@@ -62,3 +62,16 @@ def kpi3_critical_shipments(spark: SparkSession, data_dir: str, seuil: str = "Cr
 
 def kpi_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_distributions(live(read_shipments(spark, data_dir)))
+
+
+def write_scorecard(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "csv") -> int:
+    """Export the carrier scorecard as one file (with a header for CSV); return its row count."""
+    card = carrier_scorecard(spark, data_dir).orderBy("carrier")
+    writer = card.coalesce(1).write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(out_dir)
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(out_dir).count()

@@ -60,3 +60,24 @@ def live_shipments_with_carrier(spark: SparkSession, data_dir: str, how: str = "
     """Live shipments joined to the registry: the KPI base rows."""
     ships = live(read_shipments(spark, data_dir))
     return with_vessel(ships, read_table(spark, data_dir, "vessel_registry"), how)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+                    num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """A table of a SQL database read in ``num_partitions`` parallel ranges of ``partition_column``.
+
+    Filters and column selections on the result are pushed into the database
+    queries by Spark's JDBC source.
+    """
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower))
+        .option("upperBound", str(upper))
+        .option("numPartitions", str(num_partitions))
+    )
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
