@@ -248,19 +248,30 @@ def period_labels(df: DataFrame) -> DataFrame:
     return df.withColumns({"month": month, "year": year.cast("int")})
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """The whole cleaning run over raw lines; returns cleaned rows with flags and measures."""
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def clean_lines(raw: DataFrame, materialize=_same) -> DataFrame:
+    """The whole cleaning run over raw lines; returns cleaned rows with flags and measures.
+
+    ``materialize`` is applied where a frame feeds both an aggregate and the
+    rows it is joined back to (route medians, carrier medians, fences), so
+    the steps before it run once; pass e.g. ``lambda d: d.checkpoint()``.
+    """
     df = normalize_text(raw)
     df = detect_cancellations(df)
-    df = parse_dates(df)
-    df = impute_transit_time(parse_transit(df))
+    df = materialize(parse_transit(parse_dates(df)))
+    df = impute_transit_time(df)
     df, _, _ = repair_years_with_log(df)
     df = repair_swaps(df).drop("_atd_swapped", "_etd_swapped")
     df = transit_time_reel(df)
     df = parse_volumes(df)
     df = df.withColumn("erreur_charged_trop_superieur_avant", audit_flag(F.col("charged_volume"), F.col("confirmed_volume")))
+    df = materialize(df)
     df = impute_volumes(df)
     df = df.withColumn("erreur_charged_trop_superieur", audit_flag(F.col("charged_volume"), F.col("confirmed_volume")))
+    df = materialize(df)
     df = outlier_flag(df)
     df = derive_delay_measures(df)
     return period_labels(df)

@@ -109,55 +109,78 @@ _NUMERIC = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
 def dataset_profile(df: DataFrame) -> DataFrame:
     """Per column: type, nulls (NaN for doubles), exact distinct count and numeric summary.
 
-    One aggregation pass computes every column's figures; exact quantiles use
-    ``percentile`` (linear interpolation at p*(n-1)), which aggregates
-    value counts, so its state grows with distinct values, not rows.
+    Three passes, none of them a many-way distinct expansion: (1) one
+    aggregation for nulls, counts, means, deviations and extremes; (2) every
+    cell as a (column, value) pair, grouped twice for exact distinct counts;
+    (3) numeric cells as (column, value) pairs with ``percentile`` per column
+    (linear interpolation at p*(n-1); its state grows with distinct values).
     """
     fields = df.schema.fields
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    numeric = [i for i, f in enumerate(fields) if isinstance(f.dataType, _NUMERIC)]
+
+    def finite(i: int) -> Column:
+        v = F.col(f"`{fields[i].name}`").cast("double")
+        return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+    aggs: list[Column] = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        null = c.isNull() | F.isnan(c) if is_double else c.isNull()
-        aggs.append(F.count_if(null).alias(f"n{i}"))
-        distinct_src = F.when(~F.isnan(c), c) if is_double else c
-        aggs.append(F.count_distinct(distinct_src).alias(f"d{i}"))
-        if isinstance(f.dataType, _NUMERIC):
-            v = c.cast("double")
-            v = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-            aggs += [
-                F.count(v).alias(f"v{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-            ]
-    one = df.agg(*aggs)
+        aggs.append(F.count_if(c.isNull() | F.isnan(c) if is_double else c.isNull()).alias(f"n{i}"))
+    for i in numeric:
+        v = finite(i)
+        aggs += [F.count(v).alias(f"v{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    stats = df.agg(*aggs)
+
+    def cell(i: int) -> Column:
+        f = fields[i]
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
+        return c.cast("string")
+
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), cell(i).alias("value")) for i in range(len(fields))])).alias("p"))
+    distinct = (
+        pairs.select("p.pos", "p.value").filter(F.col("value").isNotNull()).distinct()
+        .groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct"))
+    )
+    if numeric:
+        nums = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), finite(i).alias("v")) for i in numeric])).alias("p"))
+        quart = nums.select("p.pos", "p.v").filter(F.col("v").isNotNull()).groupBy("pos").agg(
+            F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+        )
+    else:
+        quart = df.sparkSession.createDataFrame([], "pos int, q array<double>")
     rows = []
+    nd = F.lit(None).cast("double")
     for i, f in enumerate(fields):
-        numeric = isinstance(f.dataType, _NUMERIC)
-        nd = F.lit(None).cast("double")
-        has = F.col(f"v{i}") > 0 if numeric else F.lit(False)
+        is_num = i in numeric
+        has = (F.col(f"v{i}") > 0) if is_num else F.lit(False)
 
-        def num(expr_name: str) -> Column:
-            return F.when(has, F.col(expr_name).cast("double")) if numeric else nd
+        def num(name: str, has=has, is_num=is_num) -> Column:
+            return F.when(has, F.col(name).cast("double")) if is_num else nd
 
         rows.append(
             F.struct(
-                F.lit(i).alias("_pos"),
+                F.lit(i).alias("pos"),
                 F.lit(f.name).alias("column"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"n{i}").cast("long").alias("n_null"),
-                F.col(f"d{i}").cast("long").alias("n_distinct"),
-                (F.col(f"v{i}").cast("long") if numeric else F.lit(None).cast("long")).alias("n_values"),
+                (F.col(f"v{i}").cast("long") if is_num else F.lit(None).cast("long")).alias("n_values"),
                 num(f"m{i}").alias("mean"),
-                (F.when(F.col(f"v{i}") >= 2, F.col(f"s{i}")) if numeric else nd).alias("std"),
+                (F.when(F.col(f"v{i}") >= 2, F.col(f"s{i}")) if is_num else nd).alias("std"),
                 num(f"lo{i}").alias("min"),
-                (F.when(has, F.col(f"q{i}")[0]) if numeric else nd).alias("q25"),
-                (F.when(has, F.col(f"q{i}")[1]) if numeric else nd).alias("q50"),
-                (F.when(has, F.col(f"q{i}")[2]) if numeric else nd).alias("q75"),
                 num(f"hi{i}").alias("max"),
             )
         )
-    return one.select(F.inline(F.array(*rows))).orderBy("_pos").drop("_pos")
+    long = stats.select(F.inline(F.array(*rows)))
+    out = long.join(distinct, "pos", "left").join(quart, "pos", "left")
+    return out.orderBy("pos").select(
+        "column", "data_type", "n_null", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        "n_values", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+    )
 
 
 def profile_shape(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import etl, reports
+from tidewater.session import checkpoint_root
 from tidewater.sources.raw_files import distinct_lines
 from tidewater.sources.tables import read_table
 
@@ -21,6 +22,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipment_file")
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write a frame that feeds both an aggregate and its own rows once, cutting lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ingest_shipment_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines as text, one copy of files delivered twice."""
     return distinct_lines(_raw(spark, data_dir))
@@ -45,7 +52,7 @@ def parse_raw_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_transit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.impute_transit_time(etl.parse_transit(etl.normalize_text(_raw(spark, data_dir))))
+    return etl.impute_transit_time(_materialized(etl.parse_transit(etl.normalize_text(_raw(spark, data_dir)))))
 
 
 def impute_transit_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def year_repair_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def _swapped(spark: SparkSession, data_dir: str) -> DataFrame:
     df = etl.parse_dates(_with_transit(spark, data_dir))
     df, _, _ = etl.repair_years_with_log(df)
-    return etl.repair_swaps(df)
+    return _materialized(etl.repair_swaps(df))
 
 
 def repair_swapped_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +90,7 @@ def swap_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _volumes_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     df = etl.parse_volumes(raw.withColumn("carrier", etl.clean_upper(F.col("carrier"))))
-    df = df.withColumn("flag_before", etl.audit_flag(F.col("charged_volume"), F.col("confirmed_volume")))
+    df = _materialized(df.withColumn("flag_before", etl.audit_flag(F.col("charged_volume"), F.col("confirmed_volume"))))
     df = etl.impute_volumes(df)
     return df.withColumn("flag_after", etl.audit_flag(F.col("charged_volume"), F.col("confirmed_volume")))
 
@@ -114,7 +121,7 @@ def derive_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_delay_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _swapped(spark, data_dir)
-    df = etl.parse_volumes(df)
+    df = _materialized(etl.parse_volumes(df))
     df = etl.impute_volumes(df)
     df = etl.derive_delay_measures(df)
     return df.select(*LINEAGE, "eta_deviation", "etd_deviation", "is_delayed", "volume_ratio_loaded",
@@ -123,7 +130,7 @@ def derive_delay_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_shipment_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning run: ingested lines to the cleaned, repaired, imputed and flagged dataset."""
-    return etl.clean_lines(ingest_shipment_file(spark, data_dir))
+    return etl.clean_lines(ingest_shipment_file(spark, data_dir), materialize=_materialized)
 
 
 def cleaning_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
