@@ -223,17 +223,32 @@ def route_transit_quantiles(ships: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimate and exact null count for every column."""
+EXACT_BELOW = 1000
+
+
+def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct-value estimate and exact null count for every column.
+
+    Cells are stacked as (column, text) pairs and each column gets one
+    HyperLogLog++ sketch in a grouped aggregation. Columns whose estimate is
+    small are then counted exactly: they have few distinct values, so the
+    exact distinct count costs one map-side-combined aggregation, and small
+    counts carry no sketch error.
+    """
     cols = df.columns
-    one = df.agg(
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)],
-        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)])).alias("p")
+    ).select("p.*")
+    est = pairs.groupBy("pos").agg(
+        F.approx_count_distinct("v", rsd).alias("_est"), F.count_if(F.col("v").isNull()).alias("n_null")
     )
-    rows = F.array(
-        *[
-            F.struct(F.lit(c).alias("column"), F.col(f"d{i}").cast("long").alias("n_distinct_approx"), F.col(f"n{i}").cast("long").alias("n_null"))
-            for i, c in enumerate(cols)
-        ]
+    small = est.filter(F.col("_est") < exact_below).select("pos")
+    exact = (
+        pairs.join(F.broadcast(small), "pos", "left_semi").filter(F.col("v").isNotNull()).distinct()
+        .groupBy("pos").agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, column string")
+    out = est.join(exact, "pos", "left").join(F.broadcast(names), "pos")
+    return out.orderBy("pos").select(
+        "column", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("n_distinct_approx"), F.col("n_null").cast("long")
     )
-    return one.select(F.inline(rows))
