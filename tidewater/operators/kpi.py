@@ -78,11 +78,13 @@ def _kpi_struct(kpi_id: str) -> Column:
     )
 
 
-def filter_period(df: DataFrame, year=None, month=None, carrier=None) -> DataFrame:
-    """Keep rows whose ETD year/month and carrier equal the given ones.
+def filter_period(df: DataFrame, year=None, month=None, carrier=None, port=None) -> DataFrame:
+    """Keep rows whose ETD year/month, carrier and (either) port equal the given ones.
 
     A year or month that is not a number is ignored, as the dashboard does.
     """
+    if port is not None:
+        df = df.filter((F.col("port_chargement") == port) | (F.col("port_dechargement") == port))
     if year is not None and str(year).strip().lstrip("-").isdigit():
         df = df.filter(F.year("etd") == int(str(year).strip()))
     if month is not None and str(month).strip().isdigit():
@@ -92,9 +94,9 @@ def filter_period(df: DataFrame, year=None, month=None, carrier=None) -> DataFra
     return df
 
 
-def dashboard(rows: DataFrame, year=None, month=None, carrier=None) -> DataFrame:
+def dashboard(rows: DataFrame, year=None, month=None, carrier=None, port=None) -> DataFrame:
     """Five rows (kpi_id, value, n, level) over live rows joined to their carrier."""
-    base = with_kpi_inputs(filter_period(rows, year, month, carrier))
+    base = with_kpi_inputs(filter_period(rows, year, month, carrier, port))
     measures = kpi_measures()
     one_row = base.agg(*[e.alias(k) for k, e in measures.items()])
     long = one_row.select(F.inline(F.array(*[_kpi_struct(k) for k in KPI_IDS])))

@@ -8,9 +8,9 @@ from tidewater.operators import kpi
 from tidewater.sources.tables import live, live_shipments_with_carrier, read_shipments, read_table, with_vessel
 
 
-def kpi_dashboard(spark: SparkSession, data_dir: str, year=None, month=None, carrier=None) -> DataFrame:
-    """The five KPIs with value, count and level, optionally filtered."""
-    return kpi.dashboard(live_shipments_with_carrier(spark, data_dir), year, month, carrier)
+def kpi_dashboard(spark: SparkSession, data_dir: str, year=None, month=None, carrier=None, port=None) -> DataFrame:
+    """The five KPIs with value, count and level, optionally filtered (port matches either side)."""
+    return kpi.dashboard(live_shipments_with_carrier(spark, data_dir), year, month, carrier, port)
 
 
 def kpi_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,10 @@ def write_scorecard(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(out_dir).count()
+
+
+def kpi3_drilldown(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
+    """The shipments of one KPI3 business category."""
+    from pyspark.sql import functions as F
+
+    return kpi3_per_shipment(spark, data_dir).filter(F.col("categorie_metier") == category)
