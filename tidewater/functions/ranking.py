@@ -66,3 +66,23 @@ def running_sums(df: DataFrame, order_cols: list[Column], value_cols: list[str],
     out = local.join(F.broadcast(offsets), "_pid")
     out = out.withColumns({f"{prefix}{v}": F.col(f"_l_{v}") + F.col(f"_o_{v}") for v in value_cols})
     return out.drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols])
+
+
+def median_by_rank(df: DataFrame, group_cols: list[str], value_col: str, name: str = "median") -> DataFrame:
+    """Exact median per group (mean of the two middle values) without holding a group in one task.
+
+    Values are ranked with :func:`positions`; only the one or two middle rows
+    of each group are kept and averaged, so memory per task is independent
+    of a group's size or its number of distinct values.
+    """
+    vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = positions(vals, group_cols, [F.col("_v").asc(), F.col("_tie").asc()], "_r")
+    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    if group_cols:
+        joined = ranked.join(sizes, group_cols)
+    else:
+        joined = ranked.crossJoin(sizes)
+    middle = joined.filter((F.col("_r") == lo) | (F.col("_r") == hi))
+    return middle.groupBy(*group_cols).agg(F.avg("_v").alias(name))
