@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tidewater.plans import cleaning, load_sql, loading
-from tests import cleaning_reference as ref
+from tests import cleaning_rowwise as ref
 from tests.oracle import assert_same
 
 SQL_JOBS = [
