@@ -119,12 +119,21 @@ def test_login_lockout_stream_equals_batch(spark, sf001, tmp_out):
     a, c = at.to_pandas(), ct.to_pandas()
     # both streams advance together in event time; rows inside a file stay in arrival order
     cuts = list(a["attempt_ts"].quantile([0.2, 0.45, 0.8]))
-    _time_cut(a, "attempt_ts", cuts, os.path.join(tmp_out, "a"), at.schema)
-    _time_cut(c, "changed_at", cuts, os.path.join(tmp_out, "c"), ct.schema)
+    staged = os.path.join(tmp_out, "staged")
+    _time_cut(a, "attempt_ts", cuts, os.path.join(staged, "a"), at.schema)
+    _time_cut(c, "changed_at", cuts, os.path.join(staged, "c"), ct.schema)
     users = spark.read.parquet(f"{sf001}/app_users.parquet")
     roles = spark.read.parquet(f"{sf001}/user_roles.parquet")
-    got = {r.user_id: tuple(r) for r in login_lockout.run(spark, os.path.join(tmp_out, "a"), os.path.join(tmp_out, "c"), users, roles,
-                                                          os.path.join(tmp_out, "state")).collect()}
+    src_a, src_c, state = os.path.join(tmp_out, "a"), os.path.join(tmp_out, "c"), os.path.join(tmp_out, "state")
+    os.makedirs(src_a)
+    os.makedirs(src_c)
+    # the first two files of each stream arrive, the job stops, the rest arrive and it resumes
+    for part in range(4):
+        for src, name in ((src_a, "a"), (src_c, "c")):
+            os.link(os.path.join(staged, name, f"{part:04d}.parquet"), os.path.join(src, f"{part:04d}.parquet"))
+        if part == 1:
+            login_lockout.run(spark, src_a, src_c, users, roles, state)
+    got = {r.user_id: tuple(r) for r in login_lockout.run(spark, src_a, src_c, users, roles, state).collect()}
     want = {r.user_id: tuple(r) for r in accounts.login_lockout(spark, sf001).collect()}
     assert got == want
     assert login_lockout.lockouts(spark, os.path.join(tmp_out, "state")).count() == sum(v[-1] for v in want.values())

@@ -78,7 +78,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, roles:
         wm_new = max([w for w in (wm_old, cand) if w is not None], default=None)
         release = allp.filter(F.col("ts") < F.lit(wm_new)) if wm_new is not None else allp.limit(0)
     keep = allp.subtract(release) if wm_new is not None else allp.limit(0)
-    keep.write.mode("overwrite").parquet(_version_path(state_dir, "pending", batch_id))
+    if not final:
+        keep.write.mode("overwrite").parquet(_version_path(state_dir, "pending", batch_id))
     attempts = release.filter(F.col("kind") == "attempt").select("a.*")
     changes = release.filter(F.col("kind") == "change").select("c.*")
     if attempts.take(1) or changes.take(1):
@@ -88,11 +89,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, roles:
             "id", "login", "statut", F.col("tentatives_echouees").cast("int"), F.col("role_id").cast("long"),
             (F.col("_prev") + F.col("n_lockouts")).cast("long").alias("n_lockouts"),
         )
-        ops.lockout_events(folded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _version_path(state_dir, "lockouts", batch_id)
-        )
+        events = ops.lockout_events(folded).withColumn("batch_id", F.lit(batch_id))
+        target = sub(state_dir, "final_lockouts") if final else _version_path(state_dir, "lockouts", batch_id)
+        events.write.mode("overwrite").parquet(target)
     else:
         new_state = state
+    if final:
+        # the end-of-input view is not committed: a restarted stream continues from the last batch
+        new_state.write.mode("overwrite").parquet(sub(state_dir, "final"))
+        allp.unpersist()
+        return
     new_state.write.mode("overwrite").parquet(_version_path(state_dir, "accounts", batch_id))
     meta_df = spark.createDataFrame([(json.dumps({"watermark": wm_new.isoformat() if wm_new else None}),)], "value string")
     meta_df.coalesce(1).write.mode("overwrite").text(_version_path(state_dir, "meta", batch_id))
@@ -132,12 +138,12 @@ def run(spark: SparkSession, attempts_dir: str, changes_dir: str, users: DataFra
 
 
 def flush(spark: SparkSession, users: DataFrame, roles: DataFrame, state_dir: str) -> DataFrame:
-    """End of input: apply every held event and return one row per user."""
+    """End of input: one row per user with every held event applied (state itself is left as is)."""
     end_id = 10 ** 11
     empty = spark.createDataFrame([], "kind string, ts timestamp, a struct<attempt_id:bigint,attempt_ts:timestamp,login:string,success:boolean>, "
                                      "c struct<change_id:bigint,changed_at:timestamp,admin_id:bigint,target_user_id:bigint,action:string,new_role_id:bigint>")
     apply_batch(spark, empty, users, roles, state_dir, end_id, final=True)
-    state = spark.read.parquet(_version_path(state_dir, "accounts", end_id))
+    state = spark.read.parquet(sub(state_dir, "final"))
     return state.select(F.col("id").alias("user_id"), "statut", "tentatives_echouees", "role_id", "n_lockouts")
 
 
@@ -146,4 +152,10 @@ def late_events(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def lockouts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(sub(state_dir, "lockouts", "*"))
+    """Lockout events of committed micro-batches plus those of the latest end-of-input view."""
+    schema = "user_id bigint, locked_at timestamp, batch_id int"
+    parts = [p for p in (sub(state_dir, "lockouts"), sub(state_dir, "final_lockouts")) if exists(spark, p)]
+    out = spark.createDataFrame([], schema)
+    for p in parts:
+        out = out.unionByName(spark.read.schema(schema).parquet(p if p.endswith("final_lockouts") else sub(p, "*")))
+    return out
