@@ -89,11 +89,15 @@ def test_unread_badges_equal_batch(spark, sf001, tmp_out):
     et = _table(sf001, "message_events")
     m = mt.to_pandas().sort_values(["date_envoi", "id"])
     e = et.to_pandas()
-    write_files(m, os.path.join(tmp_out, "m"), [len(m) // 4, len(m) // 2], schema=mt.schema)
-    write_files(e, os.path.join(tmp_out, "e"), [len(e) // 3], schema=et.schema)
     users = spark.read.parquet(f"{sf001}/app_users.parquet")
-    got = {r.user_id: r.unread for r in unread_badges.run(spark, os.path.join(tmp_out, "m"), os.path.join(tmp_out, "e"), users,
-                                                           os.path.join(tmp_out, "state")).collect()}
+    src_m, src_e, state = os.path.join(tmp_out, "m"), os.path.join(tmp_out, "e"), os.path.join(tmp_out, "state")
+    # part of both streams arrives, the job stops; the rest arrives and the job resumes
+    write_files(m.iloc[: len(m) // 2], src_m, [len(m) // 4], schema=mt.schema)
+    write_files(e.iloc[: len(e) // 3], src_e, [], schema=et.schema)
+    unread_badges.run(spark, src_m, src_e, users, state)
+    write_files(m.iloc[len(m) // 2:], src_m, [], start=10, schema=mt.schema)
+    write_files(e.iloc[len(e) // 3:], src_e, [len(e) // 3], start=10, schema=et.schema)
+    got = {r.user_id: r.unread for r in unread_badges.run(spark, src_m, src_e, users, state).collect()}
     from tidewater.operators import messages as ops
 
     after, _ = ops.apply_events(spark.read.parquet(f"{sf001}/messages.parquet"), spark.read.parquet(f"{sf001}/message_events.parquet"))
