@@ -24,3 +24,13 @@ def test_reads_never_undone_and_deletes_only_by_author(spark, sf001, tmp_out):
     ignored = {r.cause: r.n for r in messaging.write_message_events(spark, sf001, f"{tmp_out}/m").collect()}
     assert ignored.get("duplicate", 0) > 0
     assert spark.read.parquet(f"{tmp_out}/m").count() == len(after)
+
+
+def test_day_separators_use_utc_days_in_any_session_zone(spark, sf001):
+    before = {r.id: (r.day, r.new_day) for r in messaging.conversation_day_separators(spark, sf001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = {r.id: (r.day, r.new_day) for r in messaging.conversation_day_separators(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after

@@ -107,7 +107,9 @@ def day_separators(messages: DataFrame) -> DataFrame:
     (conversation, day) group: an aggregation, not a window over a whole
     conversation.
     """
-    m = _pair(messages).withColumn("day", F.to_date(F.col("date_envoi")))
+    # the UTC calendar day, whatever the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("date_envoi")) / 86400).cast("int"))
+    m = _pair(messages).withColumn("day", utc_day)
     firsts = m.groupBy("user_a", "user_b", "day").agg(
         F.min_by(F.col("id"), F.struct("date_envoi", "id")).alias("id")
     ).select("id", F.lit(True).alias("_first"))
