@@ -34,7 +34,7 @@ def block_pairs(members: DataFrame, group: str, member: str, block: int) -> Data
     return dealt.withColumns({"low": F.least("part", "_other"), "high": F.greatest("part", "_other")}).drop("_n", "_blocks", "_other")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], limit: int = 32 << 20) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], limit: int = 16 << 20) -> Iterator[pa.Table]:
     """Tables of whole groups, from batches sorted by ``keys``.
 
     A table holds as many groups as come to ``limit`` bytes, or one larger group.
@@ -77,6 +77,18 @@ def group_bounds(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.append(np.flatnonzero(change), table.num_rows)
 
 
+def spanning_links(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the smallest row that it reaches."""
+    labels = np.arange(len(linked))
+    linked = linked | np.eye(len(linked), dtype=bool)
+    while True:
+        least = np.where(linked, labels, len(linked)).min(axis=1)
+        least = least[least]
+        if (least == labels).all():
+            return labels
+        labels = least
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Smallest id that each linked id reaches: columns ``id`` and ``component``.
 

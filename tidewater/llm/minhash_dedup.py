@@ -16,9 +16,10 @@ and 16 keys stand for 256 tables, at the cost of 128 minhashes instead of
 A pair with a similarity of 0.8 is missed by all tables with a chance of about
 0.0004. Words are compared without regard to the case of A-Z.
 
-Rows with equal ids count as one document with any one of their texts. Null
-ids are left out. Null texts and texts without words have an empty set and are
-linked with nothing.
+Each row gets a row. Rows with equal ids are linked if any of their texts are,
+and equal texts under one id change nothing. Rows with a null id are left out.
+Null texts and texts without words have an empty set and are linked with
+nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import LOWER, Hashes, mix, text_slices, words
-from tidewater.llm.groups import block_pairs, components, group_bounds, materialize, whole_groups
+from tidewater.llm.groups import block_pairs, components, group_bounds, materialize, spanning_links, whole_groups
 from tidewater.session import ship_package
 
 KEYS = 16
@@ -132,18 +133,6 @@ def shared_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     return shared
 
 
-def spanning_links(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the smallest row that it reaches."""
-    labels = np.arange(len(linked))
-    linked = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        least = np.where(linked, labels, len(linked)).min(axis=1)
-        least = least[least]
-        if (least == labels).all():
-            return labels
-        labels = least
-
-
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = ["component", "low", "high"]
@@ -188,8 +177,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
             columns = {c: part.column(c) for c in ("component", "doc_id")}
             yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    members = members.mapInArrow(shingles, "component long, doc_id long, shingles binary")
+    members = docs.join(groups.withColumnRenamed("id", "doc_id"), "doc_id").mapInArrow(shingles, "component long, doc_id long, shingles binary")
     dealt = block_pairs(groups.withColumnRenamed("id", "doc_id"), "component", "doc_id", BLOCK).select("doc_id", "low", "high")
     keys = ["component", "low", "high"]
     ranged = members.join(dealt, "doc_id").repartition(n, *keys).sortWithinPartitions(*keys)

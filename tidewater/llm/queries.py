@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import packing, token_files
+from tidewater.llm import embedding_dedup, minhash_dedup, mixing, packing, quality_rules, token_files
 from tidewater.llm.tokens import read_model
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
@@ -30,3 +30,23 @@ def token_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), word_tokenizer(), FILE_END_ID, path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles agree to 80% or more, and the one kept of each."""
+    return minhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"), n_words=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents repeated so that each source has a share by the root of its size, in random order."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the limits of its language and source."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
