@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import embedding_dedup, minhash_dedup, mixing, packing, quality_rules, token_files
+from tidewater.llm import embedding_dedup, minhash_dedup, mixing, packing, quality_rules, substring_dedup, token_files
 from tidewater.llm.tokens import read_model
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
@@ -50,3 +50,9 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether it passes the limits of its language and source."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that an earlier one has."""
+    cut = substring_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
