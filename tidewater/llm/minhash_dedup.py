@@ -187,3 +187,13 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     found = signed.select("doc_id", *same).join(heads, same, "left").join(linked, F.col("head") == F.col("id"), "left")
     component = F.coalesce("component", "head", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those of which another document of their group is kept.
+
+    Rows with equal ids stay or go together, and rows with a null id stay.
+    """
+    found = near_duplicates(docs, n_words, percent)
+    gone = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select(F.col("doc_id").alias("gone"))
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")

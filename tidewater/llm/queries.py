@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import embedding_dedup, minhash_dedup, mixing, packing, quality_rules, substring_dedup, token_files
+from tidewater.llm import embedding_dedup, language_id, minhash_dedup, mixing, packing, quality_classifier, quality_rules, substring_dedup, token_files
 from tidewater.llm.tokens import read_model
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
 
 PACK_END_ID = 2
 FILE_END_ID = 1
+#: Scores from here on count as good.
+GOOD_SCORE = 0.3
 
 
 def word_tokenizer() -> str:
@@ -56,3 +58,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier one has."""
     cut = substring_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality_classifier.Model:
+    """A model learnt from four fifths of the labelled documents; the others are held out."""
+    labels = read_table(spark, data_dir, "labels").filter(_fold(5) != 0)
+    return quality_classifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, and whether it was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality_classifier.score(docs, quality_model(spark, docs, data_dir))
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them, and whether it was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.train(docs.filter(_fold(3) != 1))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")

@@ -246,15 +246,17 @@ def _settle(length: int):
     return settle
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, carry: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest`` (the remaining bytes) for each document.
 
     Each byte is removed that lies in a string of ``length`` bytes that also
     occurs in a document with a smaller id, judged on the texts as they come.
+    Columns named in ``carry`` come along as the fields of ``carried``.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
+    carried = F.struct(*carry) if carry else F.lit(0)
+    docs = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried")).filter("doc_id is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
     index, shared = SuffixIndex(buckets, length), None
@@ -267,7 +269,10 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES) -
     looked = docs.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
     settled = looked.repartition(buckets, "key").sortWithinPartitions("key").mapInArrow(_settle(length), "doc_id long, begin long, stop long")
     stretches = settled.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "stop")).alias("stretches"))
-    return docs.join(stretches, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, rest binary")
+    kind = docs.schema["carried"].dataType.simpleString()
+    # the same shuffle of the texts serves this join and the one above
+    found = docs.join(stretches, "doc_id", "left").mapInArrow(_cut, f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, rest binary")
+    return found if carry else found.drop("carried")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,4 +288,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, stretches.values.field("stop").to_numpy(), -1)
             gone = np.cumsum(change[:-1]) > 0
             rows.append((doc_id, len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), text[~gone].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_bytes", "n_removed", "n_spans", "rest"])
+        ids, *columns = (pa.array(c) for c in zip(*rows))
+        yield pa.RecordBatch.from_arrays([ids, part.column("carried"), *columns], ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "rest"])
