@@ -9,9 +9,9 @@ import numpy as np
 
 _ENCODERS: dict = {}
 
-#: Blank-free text of ASCII and Latin-1 letters, and how a lower-casing word tokenizer splits it.
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: What is not ASCII text or a Latin-1 letter, and how a lower-casing word tokenizer splits the rest.
+_OTHER = re.compile(r"[^\n -~À-ÖØ-öø-ÿ]|<\|")
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 _PROBE = "It's THE Élan,%%% of 1234 x'll**ÀÖß--ÿ7's !!' a.b'dé #'T"
 
 
@@ -32,10 +32,10 @@ def read_model(path: str) -> str:
 
 
 class _Codes(dict):
-    """Numbers for stretches, the next number for one not seen before."""
+    """Numbers for pieces, the next number for one not seen before."""
 
-    def __missing__(self, stretch: str) -> int:
-        self[stretch] = code = len(self)
+    def __missing__(self, piece: str) -> int:
+        self[piece] = code = len(self)
         return code
 
 
@@ -43,54 +43,58 @@ class Encoder:
     """Encodes texts with a tokenizer that never joins characters across a space or a line feed.
 
     Ids of a stretch between such blanks then don't depend on what stands
-    around it, so they are kept and looked up. At most ``keep`` stretches stay
-    in memory.
+    around it, so they are kept and looked up. If the tokenizer also splits
+    plain text into lower-case words, single digits and runs of other signs,
+    which a probe shows, these smaller pieces are looked up instead. At most
+    about ``keep`` pieces stay in memory.
     """
 
-    def __init__(self, model: str, keep: int = 500_000):
+    def __init__(self, model: str, keep: int = 800_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(model)
         self._model = self._tokenizer.model
         self._keep = keep
-        self._pieces: dict[str, tuple[int, ...]] = {}
         self._splits = True
         self._clear()
-        probe = _PROBE.split(" ")
-        if [x for s in probe for x in self._by_pieces(s)] != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            self._splits = False  # another kind of tokenizer: it encodes every stretch itself
+        ids, _ = self.encode([_PROBE], 0)
+        if ids[:-1].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            self._splits = False
+            self._clear()
 
     def _clear(self) -> None:
-        self._known = _Codes({"": 0})
-        self._learnt = 1
+        self._known = _Codes()
         self._ids = np.zeros(1 << 16, np.uint32)
         self._starts, self._counts = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self._used = 0
-
-    def _by_pieces(self, stretch: str) -> list[int]:
-        ids: list[int] = []
-        for piece in _PIECES.findall(stretch.lower()):
-            found = self._pieces.get(piece)
-            if found is None:
-                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_LETTERS)
-                found = self._pieces[piece] = tuple(t.id for t in self._model.tokenize(letters))
-            ids += found
-        return ids
-
-    def _learn(self, stretches: list[str]) -> None:
-        if len(self._pieces) > self._keep:
-            self._pieces.clear()
-        for i in range(0, len(stretches), 20_000):
-            part = stretches[i : i + 20_000]
-            lists = [self._by_pieces(s) if self._splits and _PLAIN.fullmatch(s) and "<|" not in s else None for s in part]
-            if other := [s for s, found in zip(part, lists) if found is None]:
-                found = self._tokenizer.encode(other, is_pretokenized=True, add_special_tokens=False)
-                of = [[] for _ in other]
+        self._learnt = self._used = 0
+
+    def _cut(self, text: str) -> list[str]:
+        """The text's pieces, and with a zero before them the stretches that only the tokenizer can split."""
+        if self._splits and _OTHER.search(text) is None:
+            return _PIECES.findall(text.lower())
+        pieces: list[str] = []
+        for stretch in text.replace("\n", " ").split(" "):
+            if self._splits and _OTHER.search(stretch) is None:
+                pieces += _PIECES.findall(stretch.lower())
+            elif stretch:
+                pieces.append("\0" + stretch)
+        return pieces
+
+    def _learn(self, pieces: list[str]) -> None:
+        tokenize = self._model.tokenize
+        for i in range(0, len(pieces), 20_000):
+            part = pieces[i : i + 20_000]
+            whole = [p[1:] for p in part if p[0] == "\0"]
+            split: list[list[int]] = [[] for _ in whole]
+            if whole:
+                found = self._tokenizer.encode(whole, is_pretokenized=True, add_special_tokens=False)
                 for word, token in zip(found.word_ids, found.ids):
-                    of[word].append(token)
-                rest = iter(of)
-                lists = [next(rest) if x is None else x for x in lists]
-            self._add(lists)
+                    split[word].append(token)
+            rest = iter(split)
+            self._add([
+                next(rest) if p[0] == "\0" else [t.id for t in tokenize(p if p.isascii() else p.encode().decode("latin-1").translate(_LETTERS))]
+                for p in part
+            ])
 
     def _add(self, lists: list[list[int]]) -> None:
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -107,21 +111,19 @@ class Encoder:
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and the offsets of the texts in them."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         if len(self._known) > self._keep:
             self._clear()
-        codes = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), np.int64, int(lengths.sum()))
+        parts = [self._cut(t) for t in texts]
+        bounds = np.cumsum([0, *map(len, parts)])
+        codes = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), np.int64, int(bounds[-1]))
         self._learn(list(islice(self._known, self._learnt, None)))
         counts = self._counts[codes]
-        ends = np.cumsum(counts)
-        per_text = np.diff(ends[np.cumsum(lengths) - 1], prepend=0)
-        picks = np.repeat(self._starts[codes] - (ends - counts), counts) + np.arange(int(ends[-1]))
-        offsets = np.concatenate([[0], np.cumsum(per_text + 1)])
+        ends = np.append(0, np.cumsum(counts))
+        offsets = ends[bounds] + np.arange(len(bounds))
         ids = np.full(int(offsets[-1]), end_id, np.uint32)
         inner = np.ones(len(ids), bool)
         inner[offsets[1:] - 1] = False
-        ids[inner] = self._ids[picks]
+        ids[inner] = self._ids[np.repeat(self._starts[codes] - ends[:-1], counts) + np.arange(int(ends[-1]))]
         return ids, offsets
 
 
