@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import Hashes, text_slices
-from tidewater.llm.groups import materialize, whole_groups
+from tidewater.llm.groups import group_bounds, materialize, whole_groups
 from tidewater.session import ship_package
 
 LENGTH = 50
@@ -96,37 +96,41 @@ def _suffix_arrays(buckets: int, length: int):
     return build
 
 
-def _read_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, docs = [], []
-    for base, k, d in zip(*(table.column(c).to_pylist() for c in ("base", "keys", "docs"))):
-        keys.append(np.frombuffer(k, np.uint32))
-        docs.append(np.frombuffer(d, f"u{len(d) // len(keys[-1])}").astype(np.int64) + base)
-    return np.concatenate(keys), np.concatenate(docs)
+def _read_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys with their bucket in the high half, documents, and the number of suffixes in each row."""
+    keys, docs, sizes = [], [], []
+    for bucket, base, k, d in zip(*(table.column(c).to_pylist() for c in ("bucket", "base", "keys", "docs"))):
+        keys.append(np.frombuffer(k, np.uint32).astype(np.int64) | bucket << 32)
+        sizes.append(len(keys[-1]))
+        docs.append(np.frombuffer(d, f"u{len(d) // sizes[-1]}").astype(np.int64) + base)
+    return np.concatenate(keys), np.concatenate(docs), np.array(sizes)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents and anchors that meet one of another document, where either is new."""
-    for table in whole_groups(batches, ["bucket"], 1):  # one bucket at a time
-        keys, docs = _read_arrays(table)
-        new = np.repeat(table.column("new").to_numpy(zero_copy_only=False), [len(k) // 4 for k in table.column("keys").to_pylist()])
+    for table in whole_groups(batches, ["bucket"]):
+        keys, docs, rows = _read_arrays(table)
+        new = np.repeat(table.column("new").to_numpy(), rows)
         order = np.argsort(keys, kind="stable")
         keys, docs, new = keys[order], docs[order], new[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         sizes = np.diff(np.append(starts, len(keys)))
         several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
         shared = np.flatnonzero(np.repeat(several & np.logical_or.reduceat(new, starts), sizes))
-        bucket = np.full(len(shared), table.column("bucket")[0].as_py(), np.int64)
-        yield pa.RecordBatch.from_pydict({"doc_id": docs[shared], "key": (bucket << 32) | keys[shared]})
+        yield pa.RecordBatch.from_pydict({"doc_id": docs[shared], "key": keys[shared]})
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sorted suffix array for each bucket."""
-    for table in whole_groups(batches, ["bucket"], 1):
-        keys, docs = _read_arrays(table)
-        order = np.argsort(keys, kind="stable")
-        base = docs.min()
-        small = (docs[order] - base).astype(np.min_scalar_type(int(docs.max() - base)))
-        yield pa.RecordBatch.from_pydict({"bucket": table.column("bucket")[:1].combine_chunks(), "base": [base], "keys": [keys[order].tobytes()], "docs": [small.tobytes()]})
+    for table in whole_groups(batches, ["bucket"]):
+        bounds = group_bounds(table, ["bucket"])
+        for a, b in zip(bounds, bounds[1:]):
+            keys, docs, _ = _read_arrays(table.slice(a, b - a))
+            order = np.argsort(keys, kind="stable")
+            base = docs.min()
+            small = (docs[order] - base).astype(np.min_scalar_type(int(docs.max() - base)))
+            bucket = pa.array([keys[0] >> 32], pa.int32())
+            yield pa.RecordBatch.from_pydict({"bucket": bucket, "base": [base], "keys": [keys[order].astype(np.uint32).tobytes()], "docs": [small.tobytes()]})
 
 
 class SuffixIndex:
@@ -258,9 +262,10 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
     carried = F.struct(*carry) if carry else F.lit(0)
     docs = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried")).filter("doc_id is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
+    shares = [k / batches for k in range(1, batches)]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if shares else None
     index, shared = SuffixIndex(buckets, length), None
-    edges = [None, *sorted({int(b) for b in bounds}), None]
+    edges = [None, *sorted(set(bounds or [])), None]
     for low, high in zip(edges, edges[1:]):
         batch = docs if low is None else docs.filter(F.col("doc_id") >= low)
         found = index.add(batch if high is None else batch.filter(F.col("doc_id") < high), last=high is None)
