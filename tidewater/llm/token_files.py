@@ -13,6 +13,7 @@ files and rows follow the document order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
         to_ids, squeeze = encoder(model.value).encode, zstandard.ZstdCompressor(1).compress
         for part, _, _ in text_slices(batches, "text"):
             ids, offsets = to_ids([t or "" for t in part.column("text").to_pylist()], end_id)
-            packed = [b"".join(pack_ids(ids[a:b])) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n": np.diff(offsets), "packed": list(map(squeeze, packed))})
+            # the low bytes of all ids, then their high ones, which compresses better
+            small = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
+            planes = small.view(np.uint8).reshape(len(small), -1)
+            packed = [squeeze(planes[a:b].T.tobytes()) for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n": np.diff(offsets), "packed": packed})
 
     waiting = scratch_path(spark, "token-ids")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n long, packed binary").write.option("compression", "none").parquet(waiting)
@@ -114,19 +118,23 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, n
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for doc_id, n, packed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n", "packed"))):
-            stream = expand(packed)
-            yield doc_id, unpack_ids(stream[: -(-n // 4)], stream[-(-n // 4) :], n)
+            planes = np.frombuffer(expand(packed), np.uint8).reshape(-1, n)
+            yield doc_id, np.ascontiguousarray(planes.T).view(f"<u{len(planes)}")[:, 0]
 
 
 def _counts(encoded: DataFrame) -> DataFrame:
     """How often each id occurs; a task sends one row for an id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for _, ids in _unpacked(batches):
-            found = np.bincount(ids, minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        total, held, size = np.zeros(1, np.int64), [], 0
+        for _, ids in chain(_unpacked(batches), [(None, None)]):
+            if ids is not None:
+                held.append(ids)
+                size += len(ids)
+            if held and (ids is None or size > 1 << 20):
+                found = np.bincount(np.concatenate(held), minlength=len(total))
+                found[: len(total)] += total
+                total, held, size = found, [], 0
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": seen.astype(np.int32), "count": total[seen]})
 
