@@ -141,3 +141,50 @@ def test_login_lockout_stream_equals_batch(spark, sf001, tmp_out):
     want = {r.user_id: tuple(r) for r in accounts.login_lockout(spark, sf001).collect()}
     assert got == want
     assert login_lockout.lockouts(spark, os.path.join(tmp_out, "state")).count() == sum(v[-1] for v in want.values())
+
+
+def _stop_once(monkeypatch, module, name):
+    """Make ``module.name`` fail on its first call, as if the job was stopped there."""
+    real, calls = getattr(module, name), []
+
+    def stop(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("stopped for the test")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, stop)
+
+
+def test_changes_logged_before_a_stop_are_still_merged(spark, sf0001, tmp_out, monkeypatch):
+    base, reg, msgs = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("shipments", "vessel_registry", "messages"))
+    t = _table(sf0001, "shipment_changes")
+    src, state = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "state")
+    write_files(t.to_pandas().sort_values(["received_at", "change_id"], kind="mergesort"), src, [t.num_rows // 2], schema=t.schema)
+    with monkeypatch.context() as patch:
+        _stop_once(patch, shipment_changes, "_vessel_map")  # after the log write, before the merge
+        with pytest.raises(Exception, match="stopped for the test"):
+            shipment_changes.run(spark, src, base, reg, msgs, state)
+        got = _rows(shipment_changes.run(spark, src, base, reg, msgs, state), "id")
+    want = _rows(changes.apply_shipment_changes(spark, sf0001), "id")
+    assert set(got) == set(want)
+    for sid, w in want.items():
+        assert {k: got[sid][k] for k in w if k != "vessel_id"} == {k: v for k, v in w.items() if k != "vessel_id"}
+
+
+def test_messages_stored_before_a_stop_are_still_counted(spark, sf0001, tmp_out, monkeypatch):
+    users = spark.read.parquet(f"{sf0001}/app_users.parquet")
+    dirs = []
+    for name in ("messages", "message_events"):
+        dirs.append(os.path.join(tmp_out, name))
+        t = _table(sf0001, name)
+        write_files(t.to_pandas(), dirs[-1], [], schema=t.schema)
+    state = os.path.join(tmp_out, "state")
+    with monkeypatch.context() as patch:
+        _stop_once(patch, unread_badges.ops, "apply_events")
+        with pytest.raises(Exception, match="stopped for the test"):
+            unread_badges.run(spark, *dirs, users, state)
+    got = {r.user_id: r.unread for r in unread_badges.run(spark, *dirs, users, state).collect()}
+    after = messaging.apply_message_events(spark, sf0001)
+    want = {r.destinataire_id: r["count"] for r in after.filter("lu = 0").groupBy("destinataire_id").count().collect()}
+    assert sum(want.values()) > 0 and {k: v for k, v in got.items() if v} == want

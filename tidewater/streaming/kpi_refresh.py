@@ -69,6 +69,10 @@ def run(spark: SparkSession, source_dir: str, base: DataFrame, registry: DataFra
         sc.apply_batch(spark, batch, base, registry, messages, state_dir, n_buckets)
         table = sc.current_table(spark, base, state_dir)
         after = table.join(ids, "id", "left_semi").select(_period().alias(PERIOD))
+        # after a stop the table may be ahead of the KPIs, so every month the shipments were ever in counts as touched
+        log = spark.read.parquet(sub(state_dir, "log")).withColumn("id", F.col("shipment_id"))
+        for rows in (base, log):
+            after = after.union(rows.join(ids, "id", "left_semi").select(_period().alias(PERIOD)))
         periods = sorted(p for p in before_periods | {r[PERIOD] for r in after.distinct().collect()} if p is not None)
         if periods:
             refresh_periods(spark, table, registry, state_dir, periods)

@@ -21,7 +21,7 @@ MESSAGE_COLS = ("id", "contenu", "date_envoi", "lu", "expediteur_id", "destinata
 EVENT_COLS = ("event_id", "event_ts", "event_type", "message_id", "user_id", "other_user_id")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, key: str, path: str, n_buckets: int, bucket_col: str) -> DataFrame:
+def _append_new(spark: SparkSession, rows: DataFrame, key: str, path: str, n_buckets: int, bucket_col: str) -> None:
     rows = rows.dropDuplicates([key])
     if exists(spark, path):
         rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
@@ -29,24 +29,24 @@ def _append_new(spark: SparkSession, rows: DataFrame, key: str, path: str, n_buc
     rows = rows.withColumn("bucket", bucket_of(F.col(bucket_col), n_buckets)).checkpoint(eager=True)
     if rows.take(1):
         rows.write.mode("append").partitionBy("bucket").parquet(path)
-    return rows
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, state_dir: str, n_buckets: int = N_BUCKETS) -> None:
     checkpoint_root(spark)
     msgs = batch.filter(F.col("kind") == "message").select("m.*")
     evs = batch.filter(F.col("kind") == "event").select("e.*")
-    new_m = _append_new(spark, msgs, "id", sub(state_dir, "messages"), n_buckets, "destinataire_id")
-    new_e = _append_new(spark, evs, "event_id", sub(state_dir, "events"), n_buckets, "user_id")
+    _append_new(spark, msgs, "id", sub(state_dir, "messages"), n_buckets, "destinataire_id")
+    _append_new(spark, evs, "event_id", sub(state_dir, "events"), n_buckets, "user_id")
     all_m = spark.read.parquet(sub(state_dir, "messages")) if exists(spark, sub(state_dir, "messages")) else None
     if all_m is None:
         return
-    del_targets = new_e.filter(F.col("event_type") == ops.DELETE).join(
+    # from the whole batch: one that is repeated after a stop may be stored but not counted yet
+    del_targets = evs.filter(F.col("event_type") == ops.DELETE).join(
         all_m.select(F.col("id").alias("message_id"), F.col("destinataire_id").alias("user_id_t")), "message_id"
     ).select(F.col("user_id_t").alias("u"))
     affected = (
-        new_m.select(F.col("destinataire_id").alias("u"))
-        .unionByName(new_e.select(F.col("user_id").alias("u")))
+        msgs.select(F.col("destinataire_id").alias("u"))
+        .unionByName(evs.select(F.col("user_id").alias("u")))
         .unionByName(del_targets)
         .distinct()
         .withColumn("bucket", bucket_of(F.col("u"), n_buckets))
