@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import period_label
-from tidewater.plans import kpis, listings
+from tests.oracle import assert_same
+from tidewater.plans import kpis, listings, load_sql
 
 
 def test_inbox_and_conversation(spark, sf001):
@@ -36,3 +37,8 @@ def test_period_label_and_port_filter(spark, sf001):
     assert 0 < port["KPI4"] < full["KPI4"]
     drill = kpis.kpi3_drilldown(spark, sf001, "Normal")
     assert drill.filter(F.col("categorie_metier") != "Normal").count() == 0
+
+
+def test_message_recipients_equal_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(listings.message_recipients(spark, folder), folder, load_sql("message_recipients"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.sources.tables import read_table, with_vessel
@@ -67,6 +67,23 @@ def recipients(spark: SparkSession, data_dir: str, user_id: int) -> DataFrame:
     )
 
 
+def message_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user the active people they can write to, by role and name.
+
+    People are put in order once; a user's own place is then skipped.
+    """
+    users = read_table(spark, data_dir, "app_users")
+    roles = read_table(spark, data_dir, "user_roles").select(F.col("id").alias("role_id"), "nom_role")
+    people = users.filter("statut = 'actif'").join(roles, "role_id")
+    place = F.row_number().over(Window.orderBy("nom_role", "nom", "id"))  # accounts, not events: a small table
+    people = people.select(F.col("id").alias("recipient_id"), "login", "prenom", "nom", "nom_role", place.alias("place"))
+    own = people.select(F.col("recipient_id").alias("user_id"), F.col("place").alias("own"))
+    writers = users.select(F.col("id").alias("user_id")).join(own, "user_id", "left")
+    pairs = writers.join(people, F.col("user_id") != F.col("recipient_id"))
+    position = F.col("place") - F.when(F.col("own") < F.col("place"), 1).otherwise(0)
+    return pairs.select("user_id", position.cast("int").alias("position"), "recipient_id", "login", "prenom", "nom", "nom_role")
+
+
 def sorted_nulls_last(df: DataFrame, column: str, ascending: bool = True) -> DataFrame:
     """A table sorted on any column, nulls last in both directions."""
     c: Column = F.col(column)
