@@ -105,42 +105,49 @@ def test_unread_badges_equal_batch(spark, sf001, tmp_out):
     assert got == want
 
 
-def _time_cut(pdf, col, cuts, out_dir, schema):
-    """One file per interval between common cut times, rows kept in their arrival order."""
-    os.makedirs(out_dir, exist_ok=True)
-    bounds = [pd.Timestamp.min.tz_localize("UTC"), *cuts, pd.Timestamp.max.tz_localize("UTC")]
-    for i in range(len(bounds) - 1):
-        chunk = pdf[(pdf[col] >= bounds[i]) & (pdf[col] < bounds[i + 1])]
-        path = os.path.join(out_dir, f"{i:04d}.parquet")
-        pq.write_table(pa.Table.from_pandas(chunk, schema=schema, preserve_index=False), path)
-        t = time.time() + i
-        os.utime(path, (t, t))
-
-
-def test_login_lockout_stream_equals_batch(spark, sf001, tmp_out):
-    at = _table(sf001, "login_attempts")
-    ct = _table(sf001, "account_changes")
-    a, c = at.to_pandas(), ct.to_pandas()
-    # both streams advance together in event time; rows inside a file stay in arrival order
-    cuts = list(a["attempt_ts"].quantile([0.2, 0.45, 0.8]))
-    staged = os.path.join(tmp_out, "staged")
-    _time_cut(a, "attempt_ts", cuts, os.path.join(staged, "a"), at.schema)
-    _time_cut(c, "changed_at", cuts, os.path.join(staged, "c"), ct.schema)
-    users = spark.read.parquet(f"{sf001}/app_users.parquet")
-    roles = spark.read.parquet(f"{sf001}/user_roles.parquet")
-    src_a, src_c, state = os.path.join(tmp_out, "a"), os.path.join(tmp_out, "c"), os.path.join(tmp_out, "state")
+def _delivered(table, ts_col, id_col):
+    """Event-time order, but for events that come up to 9 minutes late."""
+    pdf = table.to_pandas()
+    late = pd.to_timedelta(pdf[id_col] * 37 % 540, unit="s")
+    return pdf.assign(_at=pdf[ts_col] + late).sort_values(["_at", id_col]).drop(columns="_at")
+
+
+@pytest.mark.parametrize("first, attempt_cuts, change_cuts", [("attempts", [0.2, 0.7], [0.5]), ("changes", [0.4], []), ("both", [0.9], [0.1, 0.3])])
+def test_login_lockout_stream_equals_batch(spark, sf001, tmp_out, first, attempt_cuts, change_cuts):
+    """Streams are cut each by itself, and one may have ended before the other starts."""
+    users, roles = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("app_users", "user_roles"))
+    src_a, src_c, state = (os.path.join(tmp_out, d) for d in ("attempts", "changes", "state"))
     os.makedirs(src_a)
     os.makedirs(src_c)
-    # the first two files of each stream arrive, the job stops, the rest arrive and it resumes
-    for part in range(4):
-        for src, name in ((src_a, "a"), (src_c, "c")):
-            os.link(os.path.join(staged, name, f"{part:04d}.parquet"), os.path.join(src, f"{part:04d}.parquet"))
-        if part == 1:
-            login_lockout.run(spark, src_a, src_c, users, roles, state)
+    at, ct = _table(sf001, "login_attempts"), _table(sf001, "account_changes")
+    a, c = _delivered(at, "attempt_ts", "attempt_id"), _delivered(ct, "changed_at", "change_id")
+    if first != "changes":
+        write_files(a, src_a, [int(len(a) * q) for q in attempt_cuts], schema=at.schema)
+    if first != "attempts":
+        write_files(c, src_c, [int(len(c) * q) for q in change_cuts], schema=ct.schema)
+    if first != "both":  # the job stops at the end of one stream and resumes when the other comes
+        login_lockout.run(spark, src_a, src_c, users, roles, state)
+    if first == "changes":
+        write_files(a, src_a, [int(len(a) * q) for q in attempt_cuts], schema=at.schema)
+    if first == "attempts":
+        write_files(c, src_c, [int(len(c) * q) for q in change_cuts], schema=ct.schema)
     got = {r.user_id: tuple(r) for r in login_lockout.run(spark, src_a, src_c, users, roles, state).collect()}
     want = {r.user_id: tuple(r) for r in accounts.login_lockout(spark, sf001).collect()}
     assert got == want
-    assert login_lockout.lockouts(spark, os.path.join(tmp_out, "state")).count() == sum(v[-1] for v in want.values())
+    assert login_lockout.lockouts(spark, state).count() == sum(v[-1] for v in want.values())
+    assert login_lockout.late_events(spark, state).count() == 0
+
+
+def test_events_too_late_in_their_own_stream_are_set_aside(spark, sf0001, tmp_out):
+    users, roles = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("app_users", "user_roles"))
+    src_a, src_c, state = (os.path.join(tmp_out, d) for d in ("attempts", "changes", "state"))
+    os.makedirs(src_c)
+    # sign-in attempts made up for the test
+    times = pd.to_datetime(["2025-01-01 12:00", "2025-01-01 11:50", "2025-01-01 11:49"], utc=True)
+    pdf = pd.DataFrame({"attempt_id": [1, 2, 3], "attempt_ts": times, "login": "admin", "success": False})
+    write_files(pdf, src_a, [1], schema=_table(sf0001, "login_attempts").schema)
+    login_lockout.run(spark, src_a, src_c, users, roles, state)
+    assert [r.a.attempt_id for r in login_lockout.late_events(spark, state).collect()] == [3]
 
 
 def _stop_once(monkeypatch, module, name):

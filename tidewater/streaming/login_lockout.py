@@ -1,16 +1,16 @@
 """Account lockouts detected continuously from streams of sign-in attempts and admin actions.
 
-Events are held until the event-time watermark (latest event time seen minus
-the allowed lateness) passes them, then applied in event-time order with the
-batch replay, starting from the stored per-account state. Events older than
-the watermark when they arrive go to a side output. Lockouts found in a
-micro-batch are appended to a lockout-event table. State is versioned by
-batch id, so a repeated micro-batch rewrites its own version only.
+Each stream has its own watermark: its latest event time minus the allowed
+lateness. Events are held until both watermarks have passed them, then applied
+in event-time order with the batch replay, starting from the stored per-account
+state. So one stream may run far ahead of the other. Events older than the
+watermark of their own stream when they arrive go to a side output. Lockouts
+found in a micro-batch are appended to a lockout-event table. State is versioned
+by batch id, so a repeated micro-batch rewrites its own version only.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import accounts as ops
 from tidewater.streaming.common import exists, run_to_end, sub
 
-LATENESS = dt.timedelta(minutes=10)
+KINDS = ("attempt", "change")
+#: How late an event may come within its own stream, in microseconds.
+LATENESS = 10 * 60 * 1_000_000
 ATTEMPT_DDL = "attempt_id long, attempt_ts timestamp, login string, success boolean"
 CHANGE_DDL = "change_id long, changed_at timestamp, admin_id long, target_user_id long, action string, new_role_id long"
 STATE_DDL = "id long, login string, statut string, tentatives_echouees int, role_id long, n_lockouts long"
@@ -44,17 +46,15 @@ def _latest(spark: SparkSession, state_dir: str, name: str, before: int):
     return sub(root, f"v={versions[-1]:012d}") if versions else None
 
 
-def _read_meta(spark: SparkSession, state_dir: str, before: int) -> dict:
-    path = _latest(spark, state_dir, "meta", before)
-    if path is None:
-        return {"watermark": None}
-    return json.loads(spark.read.text(path).first()[0])
+def _read_seen(spark: SparkSession, state_dir: str, before: int) -> dict[str, int]:
+    """Latest event time of each stream that has started, in microseconds."""
+    path = _latest(spark, state_dir, "seen", before)
+    return json.loads(spark.read.text(path).first()[0]) if path else {}
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, roles: DataFrame, state_dir: str, batch_id: int,
                 final: bool = False) -> None:
-    meta = _read_meta(spark, state_dir, batch_id)
-    wm_old = dt.datetime.fromisoformat(meta["watermark"]) if meta["watermark"] else None
+    seen = _read_seen(spark, state_dir, batch_id)
     state_path = _latest(spark, state_dir, "accounts", batch_id)
     state = spark.read.parquet(state_path) if state_path else users.select(
         "id", "login", "statut", F.col("tentatives_echouees").cast("int"), F.col("role_id").cast("long"),
@@ -63,23 +63,23 @@ def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, roles:
     pending_path = _latest(spark, state_dir, "pending", batch_id)
     pending = spark.read.parquet(pending_path) if pending_path else None
     incoming = batch.select("kind", "ts", "a", "c")
-    if wm_old is not None and not final:
-        late = incoming.filter(F.col("ts") < F.lit(wm_old))
-        late.write.mode("overwrite").parquet(_version_path(state_dir, "late", batch_id))
-        incoming = incoming.filter(F.col("ts") >= F.lit(wm_old))
+    time = F.unix_micros("ts")
+    if not final:
+        late = F.lit(False)
+        for kind, latest in seen.items():
+            late = late | ((F.col("kind") == kind) & (time < latest - LATENESS))
+        incoming.filter(late).write.mode("overwrite").parquet(_version_path(state_dir, "late", batch_id))
+        incoming = incoming.filter(~late)
     allp = incoming if pending is None else pending.unionByName(incoming)
     allp = allp.dropDuplicates(["kind", "ts", "a", "c"]).cache()
-    if final:
-        wm_new = None
-        release = allp
-    else:
-        top = allp.agg(F.max("ts")).first()[0]
-        cand = (top - LATENESS) if top is not None else None
-        wm_new = max([w for w in (wm_old, cand) if w is not None], default=None)
-        release = allp.filter(F.col("ts") < F.lit(wm_new)) if wm_new is not None else allp.limit(0)
-    keep = allp.subtract(release) if wm_new is not None else allp.limit(0)
+    due = F.lit(final)
     if not final:
-        keep.write.mode("overwrite").parquet(_version_path(state_dir, "pending", batch_id))
+        for kind, latest in allp.groupBy("kind").agg(F.max(time)).collect():
+            seen[kind] = max(latest, seen.get(kind, latest))
+        if len(seen) == len(KINDS):
+            due = time < min(seen.values()) - LATENESS
+        allp.filter(~due).write.mode("overwrite").parquet(_version_path(state_dir, "pending", batch_id))
+    release = allp.filter(due)
     attempts = release.filter(F.col("kind") == "attempt").select("a.*")
     changes = release.filter(F.col("kind") == "change").select("c.*")
     if attempts.take(1) or changes.take(1):
@@ -100,8 +100,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, roles:
         allp.unpersist()
         return
     new_state.write.mode("overwrite").parquet(_version_path(state_dir, "accounts", batch_id))
-    meta_df = spark.createDataFrame([(json.dumps({"watermark": wm_new.isoformat() if wm_new else None}),)], "value string")
-    meta_df.coalesce(1).write.mode("overwrite").text(_version_path(state_dir, "meta", batch_id))
+    times = spark.createDataFrame([(json.dumps(seen),)], "value string")
+    times.coalesce(1).write.mode("overwrite").text(_version_path(state_dir, "seen", batch_id))
     allp.unpersist()
 
 
