@@ -179,3 +179,19 @@ def test_read_delimited_files_keeps_lineage_and_skips_seen_files(spark, tmp_out)
     target = os.path.join(tmp_out, "target")
     assert ingest_new_files(spark, src, target).count() == 2
     assert ingest_new_files(spark, src, target).count() == 2
+
+
+def test_run_counters_agree_with_the_single_steps(spark, sf0001):
+    got = {r.counter: r.n for r in cleaning.cleaning_run_counters(spark, sf0001).collect()}
+    dates = cleaning.parse_raw_dates(spark, sf0001)
+    nulls = {f"null_{c}": dates.filter(f"{c} is null").count() for c in ("etd", "atd", "eta", "ata")}
+    log, _ = cleaning.year_repair_log(spark, sf0001)
+    atd, etd = cleaning.swap_repair_counts(spark, sf0001).first()
+    before, after = cleaning.volume_audit_counts(spark, sf0001).first()
+    assert got == nulls | {
+        "lines": dates.count(),
+        "cancelled": cleaning.detect_cancellations(spark, sf0001).filter("shipment_status = 'Cancelled'").count(),
+        "null_transit_time": cleaning.impute_transit_time(spark, sf0001).filter("transit_time is null").count(),
+        "year_repairs": log.count(), "atd_swaps": atd, "etd_swaps": etd,
+        "volume_flags_before": before, "volume_flags_after": after,
+    }

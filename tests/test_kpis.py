@@ -1,12 +1,14 @@
 import pytest
 
-from tidewater.plans import kpis, load_sql
+from tidewater.operators.kpi import RatioKpi, ratio_kpi
+from tidewater.plans import changes, kpis, load_sql
+from tidewater.sources.tables import live_shipments_with_carrier
 from tests.oracle import assert_same
 
 KPI_JOBS = [
     "kpi_dashboard", "kpi_by_group", "carrier_scorecard", "carrier_radar", "scorecard_level_counts",
     "carrier_monthly_score", "kpi4_monthly_pivot", "kpi4_detail", "kpi5_detail", "kpi3_per_shipment",
-    "kpi3_category_breakdown", "kpi3_critical_shipments", "kpi_distributions",
+    "kpi3_category_breakdown", "kpi3_critical_shipments", "kpi_distributions", "kpi3_level_pairs", "registered_kpi",
 ]
 
 
@@ -15,7 +17,7 @@ def test_kpi_job_matches_sql(spark, sf001, name):
     assert_same(getattr(kpis, name)(spark, sf001), sf001, load_sql(name))
 
 
-@pytest.mark.parametrize("name", ["kpi_dashboard", "kpi_by_group", "carrier_scorecard", "kpi3_category_breakdown"])
+@pytest.mark.parametrize("name", ["kpi_dashboard", "kpi_by_group", "carrier_scorecard", "kpi3_category_breakdown", "kpi3_level_pairs", "registered_kpi"])
 def test_kpi_job_on_odd_rows(spark, odd, name):
     assert_same(getattr(kpis, name)(spark, odd), odd, load_sql(name))
 
@@ -30,7 +32,6 @@ def test_dashboard_filters_narrow_rows(spark, sf001):
 
 def test_by_group_kpi4_counts_sum_to_rows(spark, sf001):
     from pyspark.sql import functions as F
-    from tidewater.sources.tables import live_shipments_with_carrier
 
     rows = live_shipments_with_carrier(spark, sf001)
     got = (
@@ -40,6 +41,29 @@ def test_by_group_kpi4_counts_sum_to_rows(spark, sf001):
     assert got == rows.filter(F.col("port_chargement").isNotNull()).count()
 
 
+def test_own_kpi_with_built_in_columns_equals_the_built_in_one(spark, sf001):
+    own = kpis.registered_kpi(spark, sf001, RatioKpi("KPI1", "loaded", "charged_volume", "confirmed_volume", 95.0)).drop("label")
+    columns = own.columns
+    built_in = kpis.kpi_by_group(spark, sf001).select(columns).union(
+        kpis.kpi_dashboard(spark, sf001).selectExpr("kpi_id", "'all'", "'all'", "value", "n", "level")
+    ).filter("kpi_id = 'KPI1'")
+    assert sorted(map(tuple, own.collect())) == sorted(map(tuple, built_in.collect()))
+
+
+def test_own_kpi_without_rows_has_an_overall_row(spark, sf0001):
+    none = live_shipments_with_carrier(spark, sf0001).filter("false")
+    assert [tuple(r)[2:] for r in ratio_kpi(none, kpis.CHARGED_OF_BOOKED).collect()] == [("all", "all", None, 0, None)]
+
+
+def test_kpis_by_period_cover_the_merged_table(spark, sf0001):
+    got = kpis.kpi_by_period(spark, sf0001).collect()
+    merged, vessels = changes.merged_tables(spark, sf0001)
+    kept = merged.filter("deleted_at is null and etd is not null").join(vessels.selectExpr("id vessel_id"), "vessel_id", "left_semi")
+    months = {tuple(r) for r in kept.selectExpr("year(etd)", "month(etd)").distinct().collect()}
+    assert {(r.year, r.month_num) for r in got} == months and len(got) == 5 * len(months)
+    assert sum(r.n for r in got if r.kpi_id == "KPI4") == kept.count()
+
+
 def test_scorecard_export_is_one_file(spark, sf001, tmp_out):
     import os
 

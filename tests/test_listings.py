@@ -42,3 +42,14 @@ def test_period_label_and_port_filter(spark, sf001):
 def test_message_recipients_equal_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(listings.message_recipients(spark, folder), folder, load_sql("message_recipients"))
+
+
+def test_inboxes_equal_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(listings.user_inbox(spark, folder), folder, load_sql("user_inbox"))
+
+
+def test_one_inbox_equals_its_part_of_all(spark, sf0001):
+    every = listings.user_inbox(spark, sf0001)
+    one = every.first().user_id
+    assert sorted(map(str, listings.user_inbox(spark, sf0001, one).collect())) == sorted(map(str, every.filter(F.col("user_id") == one).collect()))

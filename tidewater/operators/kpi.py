@@ -13,11 +13,13 @@ KPI5  % of non-cancelled rows with an arrival deviation that arrived >= 4 days l
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import days_between
-from tidewater.functions.levels import KPI3_DAY_BOUNDS, kpi_level, kpi_level_by_id
+from tidewater.functions.levels import KPI3_DAY_BOUNDS, deviation_level, kpi_level, kpi_level_by_id, level_goal
 from tidewater.sources.tables import is_cancelled
 
 DELAY_DAYS = 4
@@ -136,6 +138,41 @@ def by_group(rows: DataFrame, groupings=GROUPINGS, kpis=GROUP_KPIS) -> DataFrame
     )
 
 
+class RatioKpi(NamedTuple):
+    """A KPI of the caller's own: one volume column's sum as a percentage of another's, with a goal."""
+
+    kpi_id: str
+    label: str
+    numerator: str
+    denominator: str
+    goal: float
+
+
+def _group_values(groupings) -> Column:
+    """One (group_by, group_value) per grouping, for ``inline``."""
+    return F.array(*[F.struct(F.lit(g).alias("group_by"), F.col(g).cast("string").alias("group_value")) for g in groupings])
+
+
+def ratio_kpi(rows: DataFrame, kpi: RatioKpi, groupings=GROUPINGS) -> DataFrame:
+    """``kpi`` overall and per group, by the rules of KPI1.
+
+    The overall row is there even without data, with a null value and ``n`` 0.
+    """
+    num, den = F.col(kpi.numerator), F.col(kpi.denominator)
+    base = with_kpi_inputs(rows).filter(~F.col("cancelled") & num.isNotNull() & (den > 0)).withColumn("month", F.month("etd"))
+    n = F.count(F.lit(1))
+    measures = [_ratio(F.sum("num"), F.sum("den"), n).alias("value"), n.alias("n")]
+    overall = base.select(num.alias("num"), den.alias("den")).agg(*measures)
+    grouped = base.select(F.inline(_group_values(groupings)), num.alias("num"), den.alias("den")).filter("group_value is not null")
+    found = overall.select(F.lit("all").alias("group_by"), F.lit("all").alias("group_value"), "value", "n").unionByName(
+        grouped.groupBy("group_by", "group_value").agg(*measures)
+    )
+    return found.select(
+        F.lit(kpi.kpi_id).alias("kpi_id"), F.lit(kpi.label).alias("label"), "group_by", "group_value", "value", "n",
+        level_goal(F.col("value"), kpi.goal).alias("level"),
+    )
+
+
 def carrier_scorecard(rows: DataFrame) -> DataFrame:
     """Per carrier KPI1, KPI2, KPI4, KPI5 and the worst level, cancelled rows removed first."""
     from tidewater.functions.levels import worst_level
@@ -268,13 +305,28 @@ def kpi5_detail(rows: DataFrame, year=None, month=None, carrier=None, delay_days
     )
 
 
+def _with_both_deviations(ships: DataFrame) -> DataFrame:
+    return with_kpi_inputs(ships).filter(
+        ~F.col("cancelled") & F.col("etd_dev").isNotNull() & F.col("eta_dev").isNotNull()
+    )
+
+
+def kpi3_level_pairs(ships: DataFrame, groupings=GROUPINGS) -> DataFrame:
+    """Number of shipments per pair of departure and arrival level, overall and per group.
+
+    A shipment without a value for a grouping is left out of that grouping only.
+    """
+    base = _with_both_deviations(ships).withColumns({"month": F.month("etd"), "all": F.lit("all")})
+    levels = {"niveau_etd_deviation": deviation_level(F.col("etd_dev")), "niveau_delay_days": deviation_level(F.col("eta_dev"))}
+    pairs = base.select(F.inline(_group_values(("all", *groupings))), *[c.alias(name) for name, c in levels.items()])
+    return pairs.filter("group_value is not null").groupBy("group_by", "group_value", *levels).agg(F.count(F.lit(1)).alias("n"))
+
+
 def kpi3_per_shipment(ships: DataFrame) -> DataFrame:
     """Per-shipment KPI3 levels and category over live, non-cancelled rows with both deviations."""
-    from tidewater.functions.levels import deviation_level, kpi3_category, kpi3_global_level
+    from tidewater.functions.levels import kpi3_category, kpi3_global_level
 
-    base = with_kpi_inputs(ships).filter(
-        ~F.col("cancelled") & F.col("etd_dev").isNotNull() & F.col("eta_dev").isNotNull()
-    )
+    base = _with_both_deviations(ships)
     cat = kpi3_category(F.col("etd_dev"), F.col("eta_dev"))
     return base.select(
         "id",
@@ -339,10 +391,10 @@ def kpi_distributions(ships: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_by(rows: DataFrame, group_col: str) -> DataFrame:
-    """The five dashboard KPIs per value of ``group_col`` (one row per group and KPI)."""
+def dashboard_by(rows: DataFrame, *group_cols: str) -> DataFrame:
+    """The five dashboard KPIs per value of ``group_cols`` (one row per group and KPI)."""
     base = with_kpi_inputs(rows)
     measures = kpi_measures()
-    agg = base.groupBy(group_col).agg(*[e.alias(k) for k, e in measures.items()])
-    long = agg.select(group_col, F.inline(F.array(*[_kpi_struct(k) for k in KPI_IDS])))
+    agg = base.groupBy(*group_cols).agg(*[e.alias(k) for k, e in measures.items()])
+    long = agg.select(*group_cols, F.inline(F.array(*[_kpi_struct(k) for k in KPI_IDS])))
     return long.withColumn("level", kpi_level_by_id(F.col("kpi_id"), F.col("value")))

@@ -110,6 +110,26 @@ def volume_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cleaning run found and mended: one row per counter."""
+    df = etl.parse_dates(etl.detect_cancellations(_with_transit(spark, data_dir)))
+    df = df.withColumns({f"_no_{c}": F.col(c).isNull() for c in etl.DATE_COLUMNS})
+    df = etl.repair_swaps(etl.repair_years(df))
+    repaired = [F.count(f"_year_rule_{c}") for c in etl.DATE_COLUMNS]
+    dates = df.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("shipment_status") == "Cancelled").alias("cancelled"),
+        *[F.count_if(f"_no_{c}").alias(f"null_{c}") for c in etl.DATE_COLUMNS],
+        F.count_if(F.col("transit_time").isNull()).alias("null_transit_time"),
+        sum(repaired[1:], repaired[0]).alias("year_repairs"),
+        F.count_if("_atd_swapped").alias("atd_swaps"),
+        F.count_if("_etd_swapped").alias("etd_swaps"),
+    )
+    volumes = volume_audit_counts(spark, data_dir).toDF("volume_flags_before", "volume_flags_after")
+    counters = dates.crossJoin(volumes)  # one row each
+    return counters.unpivot([], counters.columns, "counter", "n")
+
+
 def transit_outlier_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     df = etl.outlier_flag(etl.transit_time_reel(_swapped(spark, data_dir)))
     return df.select(*LINEAGE, "transit_time_reel", "alerte_outlier")

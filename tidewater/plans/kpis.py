@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import kpi
-from tidewater.sources.tables import live, live_shipments_with_carrier, read_shipments, read_table, with_vessel
+from tidewater.plans import changes
+from tidewater.sources.tables import live, live_shipments_with_carrier, read_shipments, read_table, sanitize_doubles, with_vessel
+
+#: A KPI beside the built-in ones; callers define theirs in the same way.
+CHARGED_OF_BOOKED = kpi.RatioKpi("KPI6", "% Volume charge / Volume reserve", "charged_volume", "volume_booked", 85.0)
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str, year=None, month=None, carrier=None, port=None) -> DataFrame:
@@ -18,6 +23,19 @@ def kpi_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.by_group(live_shipments_with_carrier(spark, data_dir))
 
 
+def registered_kpi(spark: SparkSession, data_dir: str, definition: kpi.RatioKpi = CHARGED_OF_BOOKED) -> DataFrame:
+    """A KPI that the caller defines, overall and per carrier, ETD month, load port and discharge port."""
+    return kpi.ratio_kpi(live_shipments_with_carrier(spark, data_dir), definition)
+
+
+def kpi_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five KPIs per ETD year and month, of the shipment table with the whole change feed merged."""
+    merged, vessels = changes.merged_tables(spark, data_dir)
+    rows = with_vessel(sanitize_doubles(live(merged)), vessels).filter("etd is not null")
+    rows = rows.withColumns({"year": F.year("etd"), "month_num": F.month("etd")})
+    return kpi.dashboard_by(rows, "year", "month_num")
+
+
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier scorecard over non-cancelled live shipments."""
     return kpi.carrier_scorecard(live_shipments_with_carrier(spark, data_dir))
@@ -51,6 +69,11 @@ def kpi3_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi3_per_shipment(live(read_shipments(spark, data_dir)))
 
 
+def kpi3_level_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments per pair of departure and arrival delay level: overall, by carrier, month and port."""
+    return kpi.kpi3_level_pairs(with_vessel(live(read_shipments(spark, data_dir)), read_table(spark, data_dir, "vessel_registry"), "left"))
+
+
 def kpi3_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi3_category_breakdown(kpi3_per_shipment(spark, data_dir))
 
@@ -79,6 +102,4 @@ def write_scorecard(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
 
 def kpi3_drilldown(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
     """The shipments of one KPI3 business category."""
-    from pyspark.sql import functions as F
-
     return kpi3_per_shipment(spark, data_dir).filter(F.col("categorie_metier") == category)

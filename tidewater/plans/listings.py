@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.ranking import positions
 from tidewater.sources.tables import read_table, with_vessel
 
 
@@ -36,6 +37,29 @@ def inbox(spark: SparkSession, data_dir: str, user_id: int) -> DataFrame:
     )
 
 
+def user_inbox(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Each user's messages, or those of ``user_id`` only, numbered from the newest on.
+
+    A few users send most messages, so positions don't come from one window per user.
+    """
+    messages = read_table(spark, data_dir, "messages")
+    if user_id is not None:
+        messages = messages.filter((F.col("expediteur_id") == user_id) | (F.col("destinataire_id") == user_id))
+    sides = messages.select("*", F.explode(F.array_distinct(F.array("expediteur_id", "destinataire_id"))).alias("user_id"))
+    if user_id is not None:
+        sides = sides.filter(F.col("user_id") == user_id)
+    sent = F.col("user_id") == F.col("expediteur_id")
+    sides = sides.withColumns({"sent": sent, "other_user_id": F.when(sent, F.col("destinataire_id")).otherwise(F.col("expediteur_id"))})
+    placed = positions(sides.withColumnRenamed("id", "message_id"), ["user_id"], [F.col("date_envoi").desc(), F.col("message_id").desc()])
+    ships = read_table(spark, data_dir, "shipments").select(F.col("id").alias("shipment_id"), "port_chargement", "port_dechargement", "etd")
+    return (
+        placed.join(_names(read_table(spark, data_dir, "app_users"), "other_user_id", "other_name"), "other_user_id", "left")
+        .join(ships, "shipment_id", "left")
+        .select("user_id", "message_id", "position", "sent", "other_user_id", "other_name", "contenu", "date_envoi", "lu",
+                "shipment_id", "port_chargement", "port_dechargement", "etd")
+    )
+
+
 def conversation(spark: SparkSession, data_dir: str, user_id: int, other_id: int) -> DataFrame:
     """Both directions of one pair of users, oldest first."""
     rows = message_listing(spark, data_dir)
