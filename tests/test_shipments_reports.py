@@ -146,3 +146,10 @@ def test_volume_imputation_rank_method_agrees(spark, sf001):
     a = sorted(map(tuple, etl.impute_volumes(base).select("source_file", "line_no", *etl.VOLUME_COLUMNS).collect()), key=str)
     b = sorted(map(tuple, etl.impute_volumes(base, median_method="rank").select("source_file", "line_no", *etl.VOLUME_COLUMNS).collect()), key=str)
     assert a == b
+
+
+def test_distinct_counts_include_empty_texts(spark):
+    from tidewater.operators.reports import approx_distinct
+
+    df = spark.createDataFrame([("", None), ("a", None), ("a", None)], "x string, y string")
+    assert [tuple(r) for r in approx_distinct(df).collect()] == [("x", 2, 0), ("y", 0, 3)]

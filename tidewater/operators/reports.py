@@ -223,32 +223,23 @@ def route_transit_quantiles(ships: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-EXACT_BELOW = 1000
-
-
-def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct(df: DataFrame, log_entries: int = 14) -> DataFrame:
     """Distinct-value estimate and exact null count for every column.
 
-    Cells are stacked as (column, text) pairs and each column gets one
-    HyperLogLog++ sketch in a grouped aggregation. Columns whose estimate is
-    small are then counted exactly: they have few distinct values, so the
-    exact distinct count costs one map-side-combined aggregation, and small
-    counts carry no sketch error.
+    Cells are stacked as (column, text) pairs and each column gets one theta
+    sketch. A sketch keeps ``2**log_entries`` hashes: up to so many distinct
+    values it is exact, beyond them its standard error is about 0.8 %. Sketches
+    skip empty texts, so each value gets a prefix.
     """
     cols = df.columns
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)])).alias("p")
     ).select("p.*")
     est = pairs.groupBy("pos").agg(
-        F.approx_count_distinct("v", rsd).alias("_est"), F.count_if(F.col("v").isNull()).alias("n_null")
-    )
-    small = est.filter(F.col("_est") < exact_below).select("pos")
-    exact = (
-        pairs.join(F.broadcast(small), "pos", "left_semi").filter(F.col("v").isNotNull()).distinct()
-        .groupBy("pos").agg(F.count(F.lit(1)).alias("_exact"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "v"), log_entries)).alias("_est"), F.count_if(F.col("v").isNull()).alias("n_null")
     )
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, column string")
-    out = est.join(exact, "pos", "left").join(F.broadcast(names), "pos")
+    out = est.join(F.broadcast(names), "pos")
     return out.orderBy("pos").select(
-        "column", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("n_distinct_approx"), F.col("n_null").cast("long")
+        "column", F.col("_est").cast("long").alias("n_distinct_approx"), F.col("n_null").cast("long")
     )
