@@ -49,6 +49,21 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 <
             first = last
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on as compressed byte planes: their lowest bytes come first, and high bytes that seldom change take little room."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+    width = values.dtype.itemsize
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, width).T)
+    return bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``pack`` was given."""
+    width = packed[0]
+    planes = np.frombuffer(pa.decompress(packed[1:], size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(f"u{width}").ravel()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any of them can serve as a hash."""
     x = x ^ (x >> np.uint64(32))

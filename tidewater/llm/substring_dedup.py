@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import Hashes, text_slices
+from tidewater.llm.arrays import Hashes, pack, text_slices, unpack
 from tidewater.llm.groups import group_bounds, materialize, whole_groups
 from tidewater.session import ship_package
 
@@ -82,28 +82,31 @@ def _suffix_arrays(buckets: int, length: int):
             bucket, key = (codes >> np.uint64(32)) % np.uint64(buckets), codes & np.uint64(0xFFFFFFFF)
             order = np.argsort((bucket << np.uint64(32)) | key, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            ids = part.column("doc_id").to_numpy()
-            docs, base = ids[of[order]], ids.min()
-            small = (docs - base).astype(np.min_scalar_type(int(ids.max() - base)))
-            key = key[order].astype(np.uint32)
-            full = np.flatnonzero(np.diff(bounds))
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(full, pa.int32()), "base": np.full(len(full), base),
-                "keys": pa.array([key[bounds[b] : bounds[b + 1]].tobytes() for b in full], pa.binary()),
-                "docs": pa.array([small[bounds[b] : bounds[b + 1]].tobytes() for b in full], pa.binary()),
-            })
+            key, docs = key[order].astype(np.int64), part.column("doc_id").to_numpy()[of[order]]
+            yield _arrays([(b, key[low:high], docs[low:high]) for b, (low, high) in enumerate(zip(bounds, bounds[1:])) if low < high])
 
     return build
 
 
+_ARRAYS = "bucket int, size int, base long, keys binary, docs binary"
+
+
+def _arrays(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A row for each bucket with its sorted keys, kept as steps from one to the next, and their documents."""
+    bases = [int(docs.min()) for _, _, docs in rows]
+    return pa.RecordBatch.from_pydict({
+        "bucket": pa.array([b for b, _, _ in rows], pa.int32()), "size": pa.array([len(keys) for _, keys, _ in rows], pa.int32()), "base": pa.array(bases, pa.int64()),
+        "keys": pa.array([pack(np.diff(keys, prepend=0)) for _, keys, _ in rows], pa.binary()),
+        "docs": pa.array([pack(docs - base) for (_, _, docs), base in zip(rows, bases)], pa.binary()),
+    })
+
+
 def _read_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys with their bucket in the high half, documents, and the number of suffixes in each row."""
-    keys, docs, sizes = [], [], []
-    for bucket, base, k, d in zip(*(table.column(c).to_pylist() for c in ("bucket", "base", "keys", "docs"))):
-        keys.append(np.frombuffer(k, np.uint32).astype(np.int64) | bucket << 32)
-        sizes.append(len(keys[-1]))
-        docs.append(np.frombuffer(d, f"u{len(d) // sizes[-1]}").astype(np.int64) + base)
-    return np.concatenate(keys), np.concatenate(docs), np.array(sizes)
+    rows = list(zip(*(table.column(c).to_pylist() for c in ("bucket", "size", "base", "keys", "docs"))))
+    keys = [np.cumsum(unpack(k, n), dtype=np.int64) | b << 32 for b, n, _, k, _ in rows]
+    docs = [unpack(d, n).astype(np.int64) + base for _, n, base, _, d in rows]
+    return np.concatenate(keys), np.concatenate(docs), np.array([n for _, n, _, _, _ in rows])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +130,12 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(bounds, bounds[1:]):
             keys, docs, _ = _read_arrays(table.slice(a, b - a))
             order = np.argsort(keys, kind="stable")
-            base = docs.min()
-            small = (docs[order] - base).astype(np.min_scalar_type(int(docs.max() - base)))
-            bucket = pa.array([keys[0] >> 32], pa.int32())
-            yield pa.RecordBatch.from_pydict({"bucket": bucket, "base": [base], "keys": [keys[order].astype(np.uint32).tobytes()], "docs": [small.tobytes()]})
+            yield _arrays([(int(keys[0] >> 32), keys[order] & 0xFFFFFFFF, docs[order])])
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """One partition for each bucket."""
+    return rows.repartitionById(buckets, F.col("bucket"))
 
 
 class SuffixIndex:
@@ -145,21 +150,18 @@ class SuffixIndex:
 
         After the ``last`` batch, levels are no longer merged.
         """
-        schema = "bucket int, base long, keys binary, docs binary"
-        arrays = materialize(docs.mapInArrow(_suffix_arrays(self._buckets, self._length), schema))
+        arrays = materialize(docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS))
         scanned = arrays.withColumn("new", F.lit(True))
         for _, level in self._levels:
             scanned = scanned.union(level.withColumn("new", F.lit(False)))
-        found = materialize(self._by_bucket(scanned).mapInArrow(_scan, "doc_id long, key long"))
+        found = _by_bucket(scanned, self._buckets).mapInArrow(_scan, "doc_id long, key long")
         size = 1
         while not last and self._levels and self._levels[-1][0] == size:
-            arrays = materialize(self._by_bucket(arrays.union(self._levels.pop()[1])).mapInArrow(_merge, schema))
+            arrays = materialize(_by_bucket(arrays.union(self._levels.pop()[1]), self._buckets).mapInArrow(_merge, _ARRAYS))
             size *= 2
         self._levels.append((size, arrays))
         return found
 
-    def _by_bucket(self, arrays: DataFrame) -> DataFrame:
-        return arrays.repartition(self._buckets, "bucket").sortWithinPartitions("bucket")
 
 
 def repeats(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
@@ -189,7 +191,9 @@ def _runs(starts: np.ndarray, chosen: np.ndarray, length: int) -> tuple[np.ndarr
     return starts[picked[cut]], starts[picked[ends]] + length, picked[cut]
 
 
-_FOUND = "key long, doc_id long, begin long, stop long, piece binary"
+#: Strings around shared anchors of one slice and bucket, or removed stretches, which have no ``pieces``.
+_FOUND = "bucket int, size int, base long, keys binary, docs binary, begins binary, lengths binary, pieces binary"
+_STRETCH = 24  # bits for the length of a stretch, below those for its first byte
 
 
 def _look(buckets: int, length: int):
@@ -206,46 +210,75 @@ def _look(buckets: int, length: int):
                 continue
             of, first, last, keys = of[chosen], first[chosen], last[chosen], keys[chosen]
             sizes = last - first + 1
-            which = np.repeat(np.arange(len(of)), sizes)
-            starts = np.arange(len(which)) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+            which, starts = _spread(first, sizes)
             ids = part.column("doc_id").to_numpy()
             again = repeats(data, starts, ids[of[which]], length)
             begin, stop, at = _runs(starts, again, length)
             text = of[which[at]]
-            yield _found(np.zeros(len(at), np.int64) + ids[text], ids[text], begin - offsets[text], stop - offsets[text], [None] * len(at))
+            if len(at):
+                yield _found(int(ids[0]) % buckets, None, ids[text], begin - offsets[text], stop - begin, None)
             fresh = np.flatnonzero(np.add.reduceat(~again, np.cumsum(sizes) - sizes))
-            pieces = [data[a:b].tobytes() for a, b in zip(first[fresh], last[fresh] + length)]
-            base = offsets[of[fresh]]
-            yield _found(keys[fresh], ids[of[fresh]], first[fresh] - base, last[fresh] + length - base, pieces)
+            fresh = fresh[np.argsort(keys[fresh], kind="stable")]
+            raw, begin, stop = data.tobytes(), first[fresh], last[fresh] + length
+            cuts = np.flatnonzero(np.diff(keys[fresh] >> 32, prepend=-1, append=-1)) if len(fresh) else []
+            for a, b in zip(cuts, cuts[1:]):
+                low, high, doc = begin[a:b], stop[a:b], of[fresh[a:b]]
+                pieces = b"".join([raw[i:j] for i, j in zip(low.tolist(), high.tolist())])
+                key = keys[fresh[a:b]]
+                yield _found(int(key[0] >> 32), key & 0xFFFFFFFF, ids[doc], low - offsets[doc], high - low, pieces)
 
     return look
 
 
-def _found(key, doc_id, begin, stop, pieces) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (key, doc_id, begin, stop)] + [pa.array(pieces, pa.binary())], ["key", "doc_id", "begin", "stop", "piece"])
+def _spread(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of positions, given by their first and their size: the run of each position, and the positions."""
+    which = np.repeat(np.arange(len(firsts)), sizes)
+    return which, np.arange(len(which)) + np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def _found(bucket: int, keys: np.ndarray | None, docs: np.ndarray, begins: np.ndarray, lengths: np.ndarray, pieces: bytes | None) -> pa.RecordBatch:
+    base = int(docs.min())
+    packed = {
+        "keys": None if keys is None else pack(np.diff(keys, prepend=0)), "docs": pack(docs - base), "begins": pack(begins), "lengths": pack(lengths),
+        "pieces": None if pieces is None else pack(np.frombuffer(pieces, np.uint8)),
+    }
+    numbers = {"bucket": pa.array([bucket], pa.int32()), "size": pa.array([len(docs)], pa.int32()), "base": pa.array([base], pa.int64())}
+    return pa.RecordBatch.from_pydict(numbers | {name: pa.array([value], pa.binary()) for name, value in packed.items()})
+
+
+def _stretches(docs: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"doc_id": docs.astype(np.int64), "stretch": begins.astype(np.int64) << _STRETCH | lengths.astype(np.int64)})
 
 
 def _settle(length: int):
-    """Compare first occurrences from all slices; only removed stretches are left."""
+    """Compare the first occurrences from all slices, some whole groups of equal anchors at a time; only removed stretches are left."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"], 4 << 20):
-            ready = table.filter(table.column("piece").is_null())
-            if ready.num_rows:
-                yield from ready.select(["doc_id", "begin", "stop"]).to_batches()
-            rest = table.filter(table.column("piece").is_valid())
-            if not rest.num_rows:
-                continue
-            docs, begin = rest.column("doc_id").to_numpy(), rest.column("begin").to_numpy()
-            pieces = rest.column("piece").to_pylist()
-            data = np.frombuffer(b"".join(pieces), np.uint8)
-            bytes_of = np.array([len(p) for p in pieces])
-            at, sizes = np.cumsum(bytes_of) - bytes_of, bytes_of - length + 1
-            which = np.repeat(np.arange(len(pieces)), sizes)
-            starts = np.arange(len(which)) + np.repeat(at - (np.cumsum(sizes) - sizes), sizes)
-            first, last, of = _runs(starts, repeats(data, starts, docs[which], length), length)
+        held = []
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            docs, begins, lengths = (unpack(row[c], row["size"]).astype(np.int64) for c in ("docs", "begins", "lengths"))
+            if row["pieces"] is None:
+                yield _stretches(docs + row["base"], begins, lengths)
+            else:
+                keys = np.cumsum(unpack(row["keys"], row["size"]), dtype=np.int64)
+                held.append((keys, docs + row["base"], begins, lengths, unpack(row["pieces"], int(lengths.sum()))))
+        if not held:
+            return
+        keys, docs, begins, lengths, data = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        at = np.cumsum(lengths) - lengths
+        order = np.argsort(keys, kind="stable")
+        ends = np.cumsum(lengths[order])
+        groups = np.flatnonzero(np.diff(keys[order], append=-1)) + 1  # where groups of equal keys end
+        cuts = groups[np.flatnonzero(np.diff(ends[groups - 1] >> 22, append=-1))]  # about 4 MB each
+        for low, high in zip(np.append(0, cuts), cuts):
+            some = order[low:high]
+            place = np.cumsum(lengths[some]) - lengths[some]
+            near = data[_spread(at[some], lengths[some])[1]]
+            which, starts = _spread(place, lengths[some] - length + 1)
+            first, last, of = _runs(starts, repeats(near, starts, docs[some][which], length), length)
             of = which[of]
-            yield pa.RecordBatch.from_pydict({"doc_id": docs[of], "begin": first - at[of] + begin[of], "stop": last - at[of] + begin[of]})
+            yield _stretches(docs[some][of], first - place[of] + begins[some][of], last - first)
 
     return settle
 
@@ -272,8 +305,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
         shared = found if shared is None else shared.union(found)
     keys = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     looked = docs.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
-    settled = looked.repartition(buckets, "key").sortWithinPartitions("key").mapInArrow(_settle(length), "doc_id long, begin long, stop long")
-    stretches = settled.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "stop")).alias("stretches"))
+    settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, stretch long")
+    stretches = settled.groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
     kind = docs.schema["carried"].dataType.simpleString()
     # the same shuffle of the texts serves this join and the one above
     found = docs.join(stretches, "doc_id", "left").mapInArrow(_cut, f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, rest binary")
@@ -289,8 +322,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((doc_id, len(text), 0, 0, text.tobytes()))
                 continue
             change = np.zeros(len(text) + 1, np.int32)
-            np.add.at(change, stretches.values.field("begin").to_numpy(), 1)
-            np.add.at(change, stretches.values.field("stop").to_numpy(), -1)
+            gone = stretches.values.to_numpy()
+            begin = gone >> _STRETCH
+            np.add.at(change, begin, 1)
+            np.add.at(change, begin + (gone & (1 << _STRETCH) - 1), -1)
             gone = np.cumsum(change[:-1]) > 0
             rows.append((doc_id, len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), text[~gone].tobytes()))
         ids, *columns = (pa.array(c) for c in zip(*rows))
