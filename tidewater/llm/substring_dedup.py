@@ -119,7 +119,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         sizes = np.diff(np.append(starts, len(keys)))
         several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
-        shared = np.flatnonzero(np.repeat(several & np.logical_or.reduceat(new, starts), sizes))
+        # old documents that share an anchor with each other were reported when the later one came
+        oldest = np.minimum.reduceat(np.where(new, np.iinfo(np.int64).max, docs), starts)
+        known = oldest < np.maximum.reduceat(np.where(new, np.iinfo(np.int64).min, docs), starts)
+        fresh = several & np.logical_or.reduceat(new, starts)
+        shared = np.flatnonzero(np.repeat(fresh, sizes) & (new | ~np.repeat(known, sizes)))
         yield pa.RecordBatch.from_pydict({"doc_id": docs[shared], "key": keys[shared]})
 
 
@@ -148,15 +152,19 @@ class SuffixIndex:
     def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
         """Take in a batch. Returns ``doc_id`` and ``key`` of all shared anchors that it brings to light, of old documents too.
 
-        After the ``last`` batch, levels are no longer merged.
+        After the ``last`` batch, levels are no longer kept or merged.
         """
-        arrays = materialize(docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS))
+        arrays = docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS)
+        if not last:
+            arrays = materialize(arrays)
         scanned = arrays.withColumn("new", F.lit(True))
         for _, level in self._levels:
             scanned = scanned.union(level.withColumn("new", F.lit(False)))
         found = _by_bucket(scanned, self._buckets).mapInArrow(_scan, "doc_id long, key long")
+        if last:
+            return found
         size = 1
-        while not last and self._levels and self._levels[-1][0] == size:
+        while self._levels and self._levels[-1][0] == size:
             arrays = materialize(_by_bucket(arrays.union(self._levels.pop()[1]), self._buckets).mapInArrow(_merge, _ARRAYS))
             size *= 2
         self._levels.append((size, arrays))
@@ -303,10 +311,11 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
         batch = docs if low is None else docs.filter(F.col("doc_id") >= low)
         found = index.add(batch if high is None else batch.filter(F.col("doc_id") < high), last=high is None)
         shared = found if shared is None else shared.union(found)
-    keys = shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # plain rows are smaller in a shuffle than partial sets, which hardly ever hold two values
+    keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     looked = docs.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
     settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, stretch long")
-    stretches = settled.groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
+    stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
     kind = docs.schema["carried"].dataType.simpleString()
     # the same shuffle of the texts serves this join and the one above
     found = docs.join(stretches, "doc_id", "left").mapInArrow(_cut, f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, rest binary")
