@@ -94,6 +94,29 @@ def test_oversampling_invariants_and_neighbour_recall(spark, sf001):
         assert r.y_id in found[r.x_id]
 
 
+def test_neighbours_are_found_when_leaves_hold_one_percent_of_the_points(spark):
+    from tidewater.operators.ml import smote
+
+    # made-up points: clusters in ten dimensions, and one point repeated many times
+    draw = np.random.default_rng(5)
+    points = np.concatenate([draw.standard_normal((2700, 10)) + 3 * draw.integers(0, 3, (2700, 1)), np.ones((300, 10))])
+    frame = spark.createDataFrame(pd.DataFrame({"id": range(len(points)), "features": [list(map(float, v)) for v in points]}))
+    found = smote.nearest_neighbours(frame, 10, leaf=30).toPandas()
+    squares = ((points[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
+    np.fill_diagonal(squares, np.inf)
+    fifth = np.sqrt(np.sort(squares, axis=1)[:, 4])
+    assert (found.groupby("id").size() == 5).all() and found["id"].nunique() == len(points)
+    assert (found["dist"] <= fifth[found["id"]] + 1e-9).mean() >= 0.9
+
+
+def test_too_few_delayed_rows_are_an_error(spark):
+    from tidewater.operators.ml import smote
+
+    df = spark.createDataFrame([(i, [float(i)], int(i < 1)) for i in range(10)], "id long, features array<double>, is_delayed int")
+    with pytest.raises(ValueError):
+        smote.oversample(df, 0.5)
+
+
 def test_negative_need_is_an_error(spark):
     from tidewater.operators.ml import smote
 
