@@ -179,6 +179,29 @@ def test_read_delimited_files_keeps_lineage_and_skips_seen_files(spark, tmp_out)
     target = os.path.join(tmp_out, "target")
     assert ingest_new_files(spark, src, target).count() == 2
     assert ingest_new_files(spark, src, target).count() == 2
+    # a file of the same name in another folder is another file
+    os.makedirs(os.path.join(src, "north"))
+    with open(os.path.join(src, "north", "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + line + "\n")
+    assert ingest_new_files(spark, src, target).count() == 3
+    assert ingest_new_files(spark, src, target).count() == 3
+
+
+def test_lines_of_a_file_read_in_several_splits_keep_their_numbers(spark, tmp_out):
+    from tidewater.sources.raw_files import RAW_VALUE_COLUMNS, read_delimited
+
+    # made-up file content: each line carries its own number, some lines are empty
+    lines = [";".join([f"line {k}"] + ["x"] * (len(RAW_VALUE_COLUMNS) - 1)) if k % 7 else "" for k in range(2, 3000)]
+    with open(os.path.join(tmp_out, "long.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join([";".join(RAW_VALUE_COLUMNS), *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        df = read_delimited(spark, tmp_out)
+        assert spark.read.text(tmp_out).rdd.getNumPartitions() > 5
+        assert sorted((r.line_no, r.carrier) for r in df.collect()) == [(k, f"line {k}") for k in range(2, 3000) if k % 7]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_run_counters_agree_with_the_single_steps(spark, sf0001):

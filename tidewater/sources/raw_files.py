@@ -1,19 +1,19 @@
 """Raw ';'-delimited shipment files: read as text with file and line lineage.
 
-Files are read with the ``binaryFile`` source, one row per file, then split
-into lines and parsed with ``from_csv`` against an explicit all-text schema,
-so every row keeps its file name and its line number (header = line 1) and
-nothing is inferred. A registry of ingested files lets a rerun skip files it
-has already loaded.
+Files are read in splits, so a large one is spread over many tasks. Lines are
+numbered within their split, and the counts of the splits before it are added,
+so every row keeps the path of its file and its line number (header = line 1).
+Values are parsed with ``from_csv`` against an explicit all-text schema;
+nothing is inferred.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Raw file value columns, in file order (all read as text).
 RAW_VALUE_COLUMNS = (
@@ -22,32 +22,30 @@ RAW_VALUE_COLUMNS = (
     "charged_volume", "month", "operateur",
 )
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_VALUE_COLUMNS])
-LINE_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())] + list(RAW_SCHEMA.fields)
-)
-
 
-def read_delimited(spark: SparkSession, path: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
-    """All files under ``path`` as text rows with ``source_file`` and ``line_no``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    return lines_from_files(files, sep)
+def _numbered_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``source_path``, ``line_no`` and ``line`` for each line of each file under ``path``."""
+    text = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_order"),
+    )
+    sizes = lines.groupBy("source_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("source_path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("source_path", "_split").orderBy("_order"))
+    numbered = lines.withColumn("_within", within).join(offsets, ["source_path", "_split"])
+    return numbered.select("source_path", (F.col("_within") + F.col("_before")).alias("line_no"), "line")
 
 
-def lines_from_files(files: DataFrame, sep: str = ";") -> DataFrame:
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("source_file"),
-        F.posexplode(F.split(text, r"\r?\n")).alias("pos", "line"),
-    )
-    body = lines.filter((F.col("pos") > 0) & (F.col("line") != ""))
+def read_delimited(spark: SparkSession, path: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
+    """All files under ``path`` as text rows with ``source_path``, ``source_file`` (its last part) and ``line_no``."""
+    body = _numbered_lines(spark, path, glob).filter((F.col("line_no") > 1) & (F.col("line") != ""))
     ddl = ", ".join(f"`{c}` STRING" for c in RAW_VALUE_COLUMNS)
-    parsed = body.select(
-        "source_file",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.from_csv(F.col("line"), ddl, {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}).alias("r"),
-    )
-    return parsed.select("source_file", "line_no", *[F.col(f"r.{c}") for c in RAW_VALUE_COLUMNS])
+    options = {"sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+    parsed = body.select("source_path", "line_no", F.from_csv("line", ddl, options).alias("r"))
+    name = F.element_at(F.split("source_path", "/"), -1).alias("source_file")
+    return parsed.select("source_path", name, "line_no", *[F.col(f"r.{c}") for c in RAW_VALUE_COLUMNS])
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -56,22 +54,18 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, path: str, target: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
-    """Append lines of files not yet ingested into ``target``; return the appended rows' file counts.
+    """Append the lines of files not yet in ``target`` and return all lines there.
 
-    ``target`` holds ``lines`` (the raw rows) and ``files`` (names already
-    ingested). A file name seen before is skipped, so a rerun adds nothing.
+    The lines themselves say which files are loaded, by full path. There is no
+    second record that could disagree with them after a stop.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    files = files.withColumn("source_file", F.element_at(F.split(F.col("path"), "/"), -1))
-    registry = os.path.join(target, "files")
+    lines = os.path.join(target, "lines")
+    new = read_delimited(spark, path, glob, sep)
     try:
-        seen = spark.read.parquet(registry).select("source_file")
-        files = files.join(seen, "source_file", "left_anti")
-    except Exception as exc:  # first run: no registry yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        seen = spark.read.parquet(lines).select("source_path").distinct()
+        new = new.join(seen, "source_path", "left_anti")
+    except AnalysisException as exc:  # first run: nothing loaded yet
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-    files = files.dropDuplicates(["source_file"])
-    new_lines = distinct_lines(lines_from_files(files.drop("source_file"), sep))
-    new_lines.write.mode("append").parquet(os.path.join(target, "lines"))
-    files.select("source_file", "modificationTime", "length").write.mode("append").parquet(registry)
-    return spark.read.parquet(os.path.join(target, "lines"))
+    new.write.mode("append").parquet(lines)
+    return spark.read.parquet(lines)
