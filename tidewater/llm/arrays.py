@@ -19,6 +19,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
+_CODEC = pa.Codec("zstd", 5)
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -54,13 +56,13 @@ def pack(values: np.ndarray) -> bytes:
     values = values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
     width = values.dtype.itemsize
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, width).T)
-    return bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
+    return bytes([width]) + _CODEC.compress(planes, asbytes=True)
 
 
 def unpack(packed: bytes, size: int) -> np.ndarray:
     """The ``size`` numbers that ``pack`` was given."""
     width = packed[0]
-    planes = np.frombuffer(pa.decompress(packed[1:], size * width, "zstd"), np.uint8).reshape(width, size)
+    planes = np.frombuffer(_CODEC.decompress(packed[1:], size * width), np.uint8).reshape(width, size)
     return np.ascontiguousarray(planes.T).view(f"u{width}").ravel()
 
 

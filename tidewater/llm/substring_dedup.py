@@ -180,9 +180,9 @@ def repeats(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int)
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     again = np.zeros(len(starts), bool)
     again[order] = docs[order] > docs[first]
-    for part in np.array_split(np.flatnonzero(again), max(1, len(starts) >> 18)):  # equal hashes must be equal strings
-        inverse = np.empty(len(order), np.int64)
-        inverse[order] = first
+    inverse = np.empty(len(order), np.int64)
+    inverse[order] = first
+    for part in np.array_split(np.flatnonzero(again), 1 + (len(starts) >> 14)):  # equal hashes must be equal strings
         a, b = starts[part, None] + np.arange(length), starts[inverse[part], None] + np.arange(length)
         if not (data[a] == data[b]).all():
             raise ArithmeticError("two different strings have the same 64-bit hash")
@@ -278,7 +278,7 @@ def _settle(length: int):
         order = np.argsort(keys, kind="stable")
         ends = np.cumsum(lengths[order])
         groups = np.flatnonzero(np.diff(keys[order], append=-1)) + 1  # where groups of equal keys end
-        cuts = groups[np.flatnonzero(np.diff(ends[groups - 1] >> 22, append=-1))]  # about 4 MB each
+        cuts = groups[np.flatnonzero(np.diff(ends[groups - 1] >> 21, append=-1))]  # about 2 MB each
         for low, high in zip(np.append(0, cuts), cuts):
             some = order[low:high]
             place = np.cumsum(lengths[some]) - lengths[some]
