@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import embedding_dedup, language_id, minhash_dedup, mixing, packing, quality_classifier, quality_rules, substring_dedup, token_files
+from tidewater.llm import (
+    embedding_dedup, language_id, minhash_dedup, mixing, packing, quality_classifier, quality_rules, substring_dedup, swap_packing, token_files,
+    tokenizer_alignment,
+)
 from tidewater.llm.tokens import read_model
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
@@ -27,6 +30,21 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), PACK_END_ID)
 
 
+def pack_whole_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pieces in as few sequences of at most 4096 tokens as possible; documents that fit in one stay whole."""
+    return swap_packing.pack_whole_documents(read_table(spark, data_dir, "documents"), word_tokenizer(), FILE_END_ID)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer fit together in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    aligned = tokenizer_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), read_model(os.path.join(folder, "byte_bpe_50k.json")), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def token_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of each document in the token files written from the corpus."""
     path = scratch_path(spark, "token-files")

@@ -25,13 +25,18 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
+def byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level token stands for."""
+    return {_LETTERS.get(b, chr(b)): b for b in range(256)}
+
+
 def read_model(path: str) -> str:
     """The text of a tokenizer file; operators send it to the tasks, so executors need no copy of the file."""
     with open(path, encoding="utf-8") as f:
         return f.read()
 
 
-class _Codes(dict):
+class Codes(dict):
     """Numbers for pieces, the next number for one not seen before."""
 
     def __missing__(self, piece: str) -> int:
@@ -63,7 +68,7 @@ class Encoder:
             self._clear()
 
     def _clear(self) -> None:
-        self._known = _Codes()
+        self._known = Codes()
         self._ids = np.zeros(1 << 16, np.uint32)
         self._starts, self._counts = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._learnt = self._used = 0
