@@ -17,17 +17,19 @@ that has it. Within a task's slice of documents this happens at once, and only
 first occurrences go on, so a passage that a third of all documents share
 costs one row for each slice.
 
-Texts are UTF-8 bytes and matches never cross texts. Null texts are empty and
-rows with a null id are left out. Each row gets a row; rows with equal ids
-count as one document, so they don't remove passages from each other.
+Texts are UTF-8 bytes of any length, and matches never cross texts. Null texts
+are empty. Each row gets a row. Rows with equal ids don't remove passages from
+each other, and rows without an id stay whole. No rows give no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,13 @@ LENGTH = 50
 ANCHOR = 20
 #: Batches that one table is taken in as.
 BATCHES = 4
+#: Numbers that tell texts with equal ids apart.
+TWINS = 1 << 26
 
 _PLACE = np.uint64((1 << 24) - 1)
+#: Bytes that are looked at together; longer texts are cut.
+_STRETCH_BYTES = 8 << 20
+_CODEC = pa.Codec("zstd", 3)
 
 
 def anchors(hashes: Hashes, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,25 +71,40 @@ def anchors(hashes: Hashes, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     return of[new], starts[new], starts[last], codes[at[new]]
 
 
-def _long_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+class _Slice(NamedTuple):
+    """Texts, or one stretch of a long text, as one byte array. Text k lies at ``offsets[k]`` and begins ``skipped[k]`` bytes into its document."""
+
+    rows: pa.RecordBatch
+    docs: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+    skipped: np.ndarray
+
+
+def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Slice]:
+    """Slices of the texts. Long texts are cut into stretches that overlap, so that each string of ``length`` bytes lies whole in one."""
     for part, data, offsets in text_slices(batches, "text"):
-        if len(data) > int(_PLACE):
-            raise ValueError("a text is longer than 16 MB; split it first")
-        yield part, data, offsets
+        docs = part.column("doc_id").to_numpy()
+        if len(data) <= _STRETCH_BYTES:
+            yield _Slice(part, docs, data, offsets, np.zeros(len(docs), np.int64))
+            continue
+        for low in range(0, len(data), _STRETCH_BYTES):
+            cut = data[low : low + _STRETCH_BYTES + length - 1]
+            yield _Slice(part, docs, cut, np.array([0, len(cut)]), np.array([low]))
 
 
 def _suffix_arrays(buckets: int, length: int):
     """For each slice and bucket, the sorted suffixes: 32 bits of the anchor's hash, and the document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in _long_slices(batches):
-            of, _, _, codes = anchors(Hashes(data), offsets, length)
+        for part in _slices(batches, length):
+            of, _, _, codes = anchors(Hashes(part.data), part.offsets, length)
             if not len(of):
                 continue
             bucket, key = (codes >> np.uint64(32)) % np.uint64(buckets), codes & np.uint64(0xFFFFFFFF)
             order = np.argsort((bucket << np.uint64(32)) | key, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            key, docs = key[order].astype(np.int64), part.column("doc_id").to_numpy()[of[order]]
+            key, docs = key[order].astype(np.int64), part.docs[of[order]]
             yield _arrays([(b, key[low:high], docs[low:high]) for b, (low, high) in enumerate(zip(bounds, bounds[1:])) if low < high])
 
     return build
@@ -109,32 +131,43 @@ def _read_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(docs), np.array([n for _, n, _, _, _ in rows])
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and anchors that meet one of another document, where either is new."""
-    for table in whole_groups(batches, ["bucket"]):
-        keys, docs, rows = _read_arrays(table)
-        new = np.repeat(table.column("new").to_numpy(), rows)
-        order = np.argsort(keys, kind="stable")
-        keys, docs, new = keys[order], docs[order], new[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sizes = np.diff(np.append(starts, len(keys)))
-        several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
-        # old documents that share an anchor with each other were reported when the later one came
-        oldest = np.minimum.reduceat(np.where(new, np.iinfo(np.int64).max, docs), starts)
-        known = oldest < np.maximum.reduceat(np.where(new, np.iinfo(np.int64).min, docs), starts)
-        fresh = several & np.logical_or.reduceat(new, starts)
-        shared = np.flatnonzero(np.repeat(fresh, sizes) & (new | ~np.repeat(known, sizes)))
-        yield pa.RecordBatch.from_pydict({"doc_id": docs[shared], "key": keys[shared]})
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One sorted suffix array for each bucket."""
-    for table in whole_groups(batches, ["bucket"]):
-        bounds = group_bounds(table, ["bucket"])
-        for a, b in zip(bounds, bounds[1:]):
-            keys, docs, _ = _read_arrays(table.slice(a, b - a))
+def _scan(merge: bool):
+    """Documents and anchors that meet one of another document, where either is new; with ``merge``, also the merged arrays.
+
+    Of the rows that come in, ``level`` is null for new suffixes and tells
+    otherwise whether their level is to be merged.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["bucket"]):
+            keys, docs, rows = _read_arrays(table)
+            new = np.repeat(table.column("level").is_null().to_numpy(), rows)
+            taken = np.repeat(pc.fill_null(table.column("level"), True).to_numpy(), rows)
             order = np.argsort(keys, kind="stable")
-            yield _arrays([(int(keys[0] >> 32), keys[order] & 0xFFFFFFFF, docs[order])])
+            keys, docs, new, taken = keys[order], docs[order], new[order], taken[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+            # old documents that share an anchor with each other were reported when the later one came
+            oldest = np.minimum.reduceat(np.where(new, np.iinfo(np.int64).max, docs), starts)
+            known = oldest < np.maximum.reduceat(np.where(new, np.iinfo(np.int64).min, docs), starts)
+            fresh = several & np.logical_or.reduceat(new, starts)
+            shared = np.repeat(fresh, sizes) & (new | ~np.repeat(known, sizes))
+            for found, chosen in ((True, shared), (False, taken)) if merge else ((True, shared),):
+                at = np.flatnonzero(chosen)
+                cuts = np.flatnonzero(np.diff(keys[at] >> 32, prepend=-1, append=-1)) if len(at) else []
+                if len(at):
+                    made = _arrays([(int(keys[at[a]] >> 32), keys[at[a:b]] & 0xFFFFFFFF, docs[at[a:b]]) for a, b in zip(cuts, cuts[1:])])
+                    yield made.append_column("found", pa.array(np.full(made.num_rows, found)))
+
+    return scan
+
+
+def _list_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            keys, docs, _ = _read_arrays(batch.slice(k, 1))
+            yield pa.RecordBatch.from_pydict({"doc_id": docs, "key": keys})
 
 
 def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
@@ -152,29 +185,26 @@ class SuffixIndex:
     def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
         """Take in a batch. Returns ``doc_id`` and ``key`` of all shared anchors that it brings to light, of old documents too.
 
-        After the ``last`` batch, levels are no longer kept or merged.
+        One pass scans the batch together with all levels, and merges it with
+        those of its size. After the ``last`` batch, no level is kept.
         """
-        arrays = docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS)
+        size, merged = 1, 0
+        while merged < len(self._levels) and self._levels[-1 - merged][0] == size:
+            merged, size = merged + 1, 2 * size
+        scanned = docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS).withColumn("level", F.lit(None).cast("boolean"))
+        for k, (_, level) in enumerate(reversed(self._levels)):
+            scanned = scanned.union(level.withColumn("level", F.lit(k < merged)))
+        made = _by_bucket(scanned, self._buckets).mapInArrow(_scan(not last), _ARRAYS + ", found boolean")
         if not last:
-            arrays = materialize(arrays)
-        scanned = arrays.withColumn("new", F.lit(True))
-        for _, level in self._levels:
-            scanned = scanned.union(level.withColumn("new", F.lit(False)))
-        found = _by_bucket(scanned, self._buckets).mapInArrow(_scan, "doc_id long, key long")
-        if last:
-            return found
-        size = 1
-        while self._levels and self._levels[-1][0] == size:
-            arrays = materialize(_by_bucket(arrays.union(self._levels.pop()[1]), self._buckets).mapInArrow(_merge, _ARRAYS))
-            size *= 2
-        self._levels.append((size, arrays))
-        return found
-
-
-
-def repeats(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """Whether each string of ``length`` bytes also occurs in a document with a smaller id."""
-    codes = Hashes(data).windows(length)[starts]
+            made = materialize(made)
+            del self._levels[len(self._levels) - merged :]
+            self._levels.append((size, made.filter("not found").drop("found")))
+        return made.filter("found").drop("found").mapInArrow(_list_found, "doc_id long, key long")
+
+
+def repeats(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int, codes: np.ndarray | None = None) -> np.ndarray:
+    """Whether each string of ``length`` bytes also occurs in a document with a smaller id. ``codes`` are hashes of the strings."""
+    codes = Hashes(data).windows(length)[starts] if codes is None else codes
     order = np.lexsort((docs, codes))
     new = np.append(True, codes[order][1:] != codes[order][:-1])
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -182,10 +212,17 @@ def repeats(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int)
     again[order] = docs[order] > docs[first]
     inverse = np.empty(len(order), np.int64)
     inverse[order] = first
-    for part in np.array_split(np.flatnonzero(again), 1 + (len(starts) >> 14)):  # equal hashes must be equal strings
+    wrong = []
+    for part in np.array_split(np.flatnonzero(again), 1 + (len(starts) >> 14)):
         a, b = starts[part, None] + np.arange(length), starts[inverse[part], None] + np.arange(length)
-        if not (data[a] == data[b]).all():
-            raise ArithmeticError("two different strings have the same 64-bit hash")
+        wrong.append(codes[part[(data[a] != data[b]).any(axis=1)]])
+    for code in np.unique(np.concatenate(wrong)):  # different strings with the same hash
+        least: dict[bytes, int] = {}
+        alike = [(k, data[starts[k] : starts[k] + length].tobytes()) for k in np.flatnonzero(codes == code)]
+        for k, string in alike:
+            least[string] = min(int(docs[k]), least.get(string, int(docs[k])))
+        for k, string in alike:
+            again[k] = docs[k] > least[string]
     return again
 
 
@@ -201,30 +238,32 @@ def _runs(starts: np.ndarray, chosen: np.ndarray, length: int) -> tuple[np.ndarr
 
 #: Strings around shared anchors of one slice and bucket, or removed stretches, which have no ``pieces``.
 _FOUND = "bucket int, size int, base long, keys binary, docs binary, begins binary, lengths binary, pieces binary"
-_STRETCH = 24  # bits for the length of a stretch, below those for its first byte
+_TWIN = 36  # bits for the first byte of a stretch, below those that tell texts with equal ids apart
+_LENGTH = 24  # bits for the length of a stretch, below those for its first byte
 
 
 def _look(buckets: int, length: int):
     """Compare the strings around shared anchors within a slice; send on removed stretches, and the first occurrences with their bytes."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in _long_slices(batches):
+        for part in _slices(_unpacked(batches), length):
+            data, offsets = part.data, part.offsets
             of, first, last, codes = anchors(Hashes(data), offsets, length)
             keys = (((codes >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            wanted = part.column("keys")
-            sought = np.unique(wanted.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+            sought = np.unique(part.rows.column("keys").flatten().to_numpy(zero_copy_only=False).astype(np.int64))
             chosen = np.flatnonzero(np.isin(keys, sought))
             if not len(chosen):
                 continue
             of, first, last, keys = of[chosen], first[chosen], last[chosen], keys[chosen]
             sizes = last - first + 1
             which, starts = _spread(first, sizes)
-            ids = part.column("doc_id").to_numpy()
+            ids, twins = part.docs, part.rows.column("twin").to_numpy() << _TWIN
             again = repeats(data, starts, ids[of[which]], length)
             begin, stop, at = _runs(starts, again, length)
             text = of[which[at]]
+            place = part.skipped + twins - offsets[:-1]
             if len(at):
-                yield _found(int(ids[0]) % buckets, None, ids[text], begin - offsets[text], stop - begin, None)
+                yield _found(int(ids[0]) % buckets, None, ids[text], begin + place[text], stop - begin, None)
             fresh = np.flatnonzero(np.add.reduceat(~again, np.cumsum(sizes) - sizes))
             fresh = fresh[np.argsort(keys[fresh], kind="stable")]
             raw, begin, stop = data.tobytes(), first[fresh], last[fresh] + length
@@ -233,7 +272,7 @@ def _look(buckets: int, length: int):
                 low, high, doc = begin[a:b], stop[a:b], of[fresh[a:b]]
                 pieces = b"".join([raw[i:j] for i, j in zip(low.tolist(), high.tolist())])
                 key = keys[fresh[a:b]]
-                yield _found(int(key[0] >> 32), key & 0xFFFFFFFF, ids[doc], low - offsets[doc], high - low, pieces)
+                yield _found(int(key[0] >> 32), key & 0xFFFFFFFF, ids[doc], low + place[doc], high - low, pieces)
 
     return look
 
@@ -255,7 +294,10 @@ def _found(bucket: int, keys: np.ndarray | None, docs: np.ndarray, begins: np.nd
 
 
 def _stretches(docs: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"doc_id": docs.astype(np.int64), "stretch": begins.astype(np.int64) << _STRETCH | lengths.astype(np.int64)})
+    begins = begins.astype(np.int64)
+    return pa.RecordBatch.from_pydict({
+        "doc_id": docs.astype(np.int64), "twin": begins >> _TWIN, "stretch": (begins & (1 << _TWIN) - 1) << _LENGTH | lengths.astype(np.int64),
+    })
 
 
 def _settle(length: int):
@@ -291,17 +333,43 @@ def _settle(length: int):
     return settle
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed, which halves what a shuffle writes."""
+    for batch in batches:
+        texts = [None if t is None else len(t).to_bytes(5, "little") + _CODEC.compress(t, asbytes=True) for t in pc.cast(batch.column("text"), pa.binary()).to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some rows at a time, with their texts as they were."""
+    for batch in batches:
+        sizes = [0 if t is None else int.from_bytes(t[:5], "little") for t in batch.column("text").to_pylist()]
+        first, total = 0, 0
+        for k, size in enumerate([*sizes, 1 << 62]):
+            if k > first and total + size > _STRETCH_BYTES:
+                part = batch.slice(first, k - first)
+                texts = [None if t is None else _CODEC.decompress(t[5:], n, asbytes=True) for t, n in zip(part.column("text").to_pylist(), sizes[first:k])]
+                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+                first, total = k, 0
+            total += size
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, carry: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest`` (the remaining bytes) for each document.
 
     Each byte is removed that lies in a string of ``length`` bytes that also
     occurs in a document with a smaller id, judged on the texts as they come.
-    Columns named in ``carry`` come along as the fields of ``carried``.
+    Columns named in ``carry`` come along as the fields of ``carried``. Then
+    ``left`` takes the place of ``rest``: the text without any character that
+    lost a byte, null for a null text.
     """
     spark = docs.sparkSession
     ship_package(spark)
     carried = F.struct(*carry) if carry else F.lit(0)
-    docs = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried")).filter("doc_id is not null")
+    all_docs = docs.select(F.col("doc_id").cast("long"), "text", carried.alias("carried"))
+    docs = all_docs.filter("doc_id is not null")
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").limit(1).count()
+    twin = F.pmod(F.xxhash64("text"), F.lit(TWINS)) if repeated else F.lit(0).cast("long")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / batches for k in range(1, batches)]
     bounds = docs.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if shares else None
@@ -313,29 +381,45 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
         shared = found if shared is None else shared.union(found)
     # plain rows are smaller in a shuffle than partial sets, which hardly ever hold two values
     keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    looked = docs.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
-    settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, stretch long")
-    stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("stretch").alias("stretches"))
     kind = docs.schema["carried"].dataType.simpleString()
+    texts = docs.withColumn("twin", twin).mapInArrow(_packed, f"doc_id long, text binary, carried {kind}, twin long")
+    looked = texts.join(keys, "doc_id").drop("carried").mapInArrow(_look(buckets, length), _FOUND)
+    settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, twin long, stretch long")
+    stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("twin", "stretch")).alias("stretches"))
     # the same shuffle of the texts serves this join and the one above
-    found = docs.join(stretches, "doc_id", "left").mapInArrow(_cut, f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, rest binary")
+    cut = texts.join(stretches, "doc_id", "left").select("doc_id", "text", "carried", "twin", "stretches")
+    nameless = all_docs.filter("doc_id is null").mapInArrow(_packed, f"doc_id long, text binary, carried {kind}")
+    cut = cut.unionByName(nameless.withColumn("twin", F.lit(0).cast("long")).withColumn("stretches", F.lit(None).cast(cut.schema["stretches"].dataType)))
+    rest = "left string" if carry else "rest binary"
+    found = cut.mapInArrow(_cut(bool(carry)), f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, {rest}")
     return found if carry else found.drop("carried")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, data, offsets in text_slices(batches, "text"):
-        rows = []
-        for k, (doc_id, stretches) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("stretches"))):
-            text = data[offsets[k] : offsets[k + 1]]
-            if not stretches.is_valid:
-                rows.append((doc_id, len(text), 0, 0, text.tobytes()))
-                continue
-            change = np.zeros(len(text) + 1, np.int32)
-            gone = stretches.values.to_numpy()
-            begin = gone >> _STRETCH
-            np.add.at(change, begin, 1)
-            np.add.at(change, begin + (gone & (1 << _STRETCH) - 1), -1)
-            gone = np.cumsum(change[:-1]) > 0
-            rows.append((doc_id, len(text), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), text[~gone].tobytes()))
-        ids, *columns = (pa.array(c) for c in zip(*rows))
-        yield pa.RecordBatch.from_arrays([ids, part.column("carried"), *columns], ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "rest"])
+def _cut(as_text: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_slices(_unpacked(batches), "text"):
+            rows = []
+            there, twins = part.column("text").is_valid().to_pylist(), part.column("twin").to_numpy()
+            for k, stretches in enumerate(part.column("stretches")):
+                text = data[offsets[k] : offsets[k + 1]]
+                gone = np.zeros(len(text), bool)
+                if stretches.is_valid:
+                    change = np.zeros(len(text) + 1, np.int32)
+                    own = stretches.values.field("stretch").to_numpy()[stretches.values.field("twin").to_numpy() == twins[k]]
+                    begin = own >> _LENGTH
+                    np.add.at(change, begin, 1)
+                    np.add.at(change, begin + (own & (1 << _LENGTH) - 1), -1)
+                    gone = np.cumsum(change[:-1]) > 0
+                spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
+                n_removed = int(gone.sum())
+                if as_text and n_removed:  # a character goes if any of its bytes does
+                    first = np.flatnonzero(text & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(text))))
+                rest = text[~gone].tobytes() if n_removed else text.tobytes()
+                rows.append((len(text), n_removed, spans, rest if there[k] or not as_text else None))
+            *numbers, rest = zip(*rows)
+            rest = pa.array(rest, pa.large_binary()).cast(pa.large_string() if as_text else pa.large_binary()).cast(pa.string() if as_text else pa.binary())
+            names = ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "left" if as_text else "rest"]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("carried"), *(pa.array(c, pa.int64()) for c in numbers), rest], names)
+
+    return cut
