@@ -26,12 +26,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; characters that a cut splits go too."""
-    cut = substring_dedup.cut_repeats(docs, carry=docs.columns)
-    whole = F.replace(F.make_valid_utf8(F.col("rest").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("carried.text"))
-    columns = {c: F.col("carried")[c] for c in docs.columns} | {"text": text}
+    cut = substring_dedup.cut_repeats(docs, carry=[c for c in docs.columns if c != "text"])
+    columns = {c: F.col("left") if c == "text" else F.col("carried")[c] for c in docs.columns}
     if "n_chars" in columns:
-        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
     return cut.select(*[c.alias(name) for name, c in columns.items()])
 
 
