@@ -47,6 +47,8 @@ TWINS = 1 << 26
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes that are looked at together; longer texts are cut.
 _STRETCH_BYTES = 8 << 20
+#: Bytes of text that are unpacked at a time, or one longer text.
+_UNPACKED = 4 << 20
 _CODEC = pa.Codec("zstd", 3)
 
 
@@ -335,21 +337,22 @@ def _settle(length: int):
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed, which halves what a shuffle writes."""
-    for batch in batches:
-        texts = [None if t is None else len(t).to_bytes(5, "little") + _CODEC.compress(t, asbytes=True) for t in pc.cast(batch.column("text"), pa.binary()).to_pylist()]
+    for batch, _, _ in text_slices(batches, "text"):
+        texts = [None if t is None else len(t).to_bytes(5, "little") + _CODEC.compress(t, asbytes=True) for t in (x.as_buffer() for x in batch.column("text").cast(pa.binary()))]
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Some rows at a time, with their texts as they were."""
     for batch in batches:
-        sizes = [0 if t is None else int.from_bytes(t[:5], "little") for t in batch.column("text").to_pylist()]
+        texts = batch.column("text")
+        sizes = [len(t) and int.from_bytes(t[:5], "little") for t in (x.as_py() or b"" for x in pc.binary_slice(texts, 0, 5))]
         first, total = 0, 0
         for k, size in enumerate([*sizes, 1 << 62]):
-            if k > first and total + size > _STRETCH_BYTES:
+            if k > first and total + size > _UNPACKED:
                 part = batch.slice(first, k - first)
-                texts = [None if t is None else _CODEC.decompress(t[5:], n, asbytes=True) for t, n in zip(part.column("text").to_pylist(), sizes[first:k])]
-                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+                whole = [None if t is None else _CODEC.decompress(t[5:], n, asbytes=True) for t, n in zip(part.column("text").to_pylist(), sizes[first:k])]
+                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(whole, pa.large_binary()).cast(pa.large_string()))
                 first, total = k, 0
             total += size
 
@@ -383,7 +386,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
     keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     kind = docs.schema["carried"].dataType.simpleString()
     texts = docs.withColumn("twin", twin).mapInArrow(_packed, f"doc_id long, text binary, carried {kind}, twin long")
-    looked = texts.join(keys, "doc_id").drop("carried").mapInArrow(_look(buckets, length), _FOUND)
+    looked = texts.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
     settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, twin long, stretch long")
     stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("twin", "stretch")).alias("stretches"))
     # the same shuffle of the texts serves this join and the one above
