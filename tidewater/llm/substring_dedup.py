@@ -385,7 +385,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
     # plain rows are smaller in a shuffle than partial sets, which hardly ever hold two values
     keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     kind = docs.schema["carried"].dataType.simpleString()
-    texts = docs.withColumn("twin", twin).mapInArrow(_packed, f"doc_id long, text binary, carried {kind}, twin long")
+    # the filter that one of the joins would add stands before both, so that they share their shuffle
+    texts = docs.withColumn("twin", twin).mapInArrow(_packed, f"doc_id long, text binary, carried {kind}, twin long").filter("doc_id is not null")
     looked = texts.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
     settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, twin long, stretch long")
     stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("twin", "stretch")).alias("stretches"))
