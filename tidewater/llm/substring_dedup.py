@@ -47,9 +47,6 @@ TWINS = 1 << 26
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes that are looked at together; longer texts are cut.
 _STRETCH_BYTES = 8 << 20
-#: Bytes of text that are unpacked at a time, or one longer text.
-_UNPACKED = 4 << 20
-_CODEC = pa.Codec("zstd", 3)
 
 
 def anchors(hashes: Hashes, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -248,7 +245,7 @@ def _look(buckets: int, length: int):
     """Compare the strings around shared anchors within a slice; send on removed stretches, and the first occurrences with their bytes."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(_unpacked(batches), length):
+        for part in _slices(batches, length):
             data, offsets = part.data, part.offsets
             of, first, last, codes = anchors(Hashes(data), offsets, length)
             keys = (((codes >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32) | codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -335,28 +332,6 @@ def _settle(length: int):
     return settle
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed, which halves what a shuffle writes."""
-    for batch, _, _ in text_slices(batches, "text"):
-        texts = [None if t is None else len(t).to_bytes(5, "little") + _CODEC.compress(t, asbytes=True) for t in (x.as_buffer() for x in batch.column("text").cast(pa.binary()))]
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Some rows at a time, with their texts as they were."""
-    for batch in batches:
-        texts = batch.column("text")
-        sizes = [len(t) and int.from_bytes(t[:5], "little") for t in (x.as_py() or b"" for x in pc.binary_slice(texts, 0, 5))]
-        first, total = 0, 0
-        for k, size in enumerate([*sizes, 1 << 62]):
-            if k > first and total + size > _UNPACKED:
-                part = batch.slice(first, k - first)
-                whole = [None if t is None else _CODEC.decompress(t[5:], n, asbytes=True) for t, n in zip(part.column("text").to_pylist(), sizes[first:k])]
-                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(whole, pa.large_binary()).cast(pa.large_string()))
-                first, total = k, 0
-            total += size
-
-
 def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, carry: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``rest`` (the remaining bytes) for each document.
 
@@ -385,14 +360,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
     # plain rows are smaller in a shuffle than partial sets, which hardly ever hold two values
     keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     kind = docs.schema["carried"].dataType.simpleString()
-    # the filter that one of the joins would add stands before both, so that they share their shuffle
-    texts = docs.withColumn("twin", twin).mapInArrow(_packed, f"doc_id long, text binary, carried {kind}, twin long").filter("doc_id is not null")
+    texts = docs.withColumn("twin", twin)
     looked = texts.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
     settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, twin long, stretch long")
     stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("twin", "stretch")).alias("stretches"))
     # the same shuffle of the texts serves this join and the one above
     cut = texts.join(stretches, "doc_id", "left").select("doc_id", "text", "carried", "twin", "stretches")
-    nameless = all_docs.filter("doc_id is null").mapInArrow(_packed, f"doc_id long, text binary, carried {kind}")
+    nameless = all_docs.filter("doc_id is null")
     cut = cut.unionByName(nameless.withColumn("twin", F.lit(0).cast("long")).withColumn("stretches", F.lit(None).cast(cut.schema["stretches"].dataType)))
     rest = "left string" if carry else "rest binary"
     found = cut.mapInArrow(_cut(bool(carry)), f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, {rest}")
@@ -401,7 +375,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
 
 def _cut(as_text: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(_unpacked(batches), "text"):
+        for part, data, offsets in text_slices(batches, "text"):
             rows = []
             there, twins = part.column("text").is_valid().to_pylist(), part.column("twin").to_numpy()
             for k, stretches in enumerate(part.column("stretches")):
