@@ -46,7 +46,7 @@ TWINS = 1 << 26
 
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes that are looked at together; longer texts are cut.
-_STRETCH_BYTES = 8 << 20
+_STRETCH_BYTES = 3 << 20
 
 
 def anchors(hashes: Hashes, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +82,7 @@ class _Slice(NamedTuple):
 
 def _slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Slice]:
     """Slices of the texts. Long texts are cut into stretches that overlap, so that each string of ``length`` bytes lies whole in one."""
-    for part, data, offsets in text_slices(batches, "text"):
+    for part, data, offsets in text_slices(batches, "text", _STRETCH_BYTES):
         docs = part.column("doc_id").to_numpy()
         if len(data) <= _STRETCH_BYTES:
             yield _Slice(part, docs, data, offsets, np.zeros(len(docs), np.int64))
@@ -360,16 +360,14 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, batches: int = BATCHES, c
     # plain rows are smaller in a shuffle than partial sets, which hardly ever hold two values
     keys = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     kind = docs.schema["carried"].dataType.simpleString()
-    texts = docs.withColumn("twin", twin)
-    looked = texts.join(keys, "doc_id").mapInArrow(_look(buckets, length), _FOUND)
+    looked = docs.join(keys, "doc_id").withColumn("twin", twin).mapInArrow(_look(buckets, length), _FOUND)
     settled = _by_bucket(looked, buckets).mapInArrow(_settle(length), "doc_id long, twin long, stretch long")
     stretches = settled.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("twin", "stretch")).alias("stretches"))
     # the same shuffle of the texts serves this join and the one above
-    cut = texts.join(stretches, "doc_id", "left").select("doc_id", "text", "carried", "twin", "stretches")
-    nameless = all_docs.filter("doc_id is null")
-    cut = cut.unionByName(nameless.withColumn("twin", F.lit(0).cast("long")).withColumn("stretches", F.lit(None).cast(cut.schema["stretches"].dataType)))
-    rest = "left string" if carry else "rest binary"
-    found = cut.mapInArrow(_cut(bool(carry)), f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, {rest}")
+    cut = docs.join(stretches, "doc_id", "left").withColumn("twin", twin)
+    whole = all_docs.filter("doc_id is null").withColumns({"stretches": F.lit(None).cast(cut.schema["stretches"].dataType), "twin": F.lit(0).cast("long")})
+    schema = f"doc_id long, carried {kind}, n_bytes long, n_removed long, n_spans long, " + ("left string" if carry else "rest binary")
+    found = cut.mapInArrow(_cut(bool(carry)), schema).union(whole.mapInArrow(_cut(bool(carry)), schema))
     return found if carry else found.drop("carried")
 
 
