@@ -131,7 +131,7 @@ def _read_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _scan(merge: bool):
-    """Documents and anchors that meet one of another document, where either is new; with ``merge``, also the merged arrays.
+    """Documents and anchors that meet one of another document, where either is new; with ``merge``, as arrays beside the merged ones.
 
     Of the rows that come in, ``level`` is null for new suffixes and tells
     otherwise whether their level is to be merged.
@@ -152,9 +152,12 @@ def _scan(merge: bool):
             known = oldest < np.maximum.reduceat(np.where(new, np.iinfo(np.int64).min, docs), starts)
             fresh = several & np.logical_or.reduceat(new, starts)
             shared = np.repeat(fresh, sizes) & (new | ~np.repeat(known, sizes))
-            for found, chosen in ((True, shared), (False, taken)) if merge else ((True, shared),):
+            if not merge:
+                yield pa.RecordBatch.from_pydict({"doc_id": docs[shared], "key": keys[shared]})
+                continue
+            for found, chosen in ((True, shared), (False, taken)):
                 at = np.flatnonzero(chosen)
-                cuts = np.flatnonzero(np.diff(keys[at] >> 32, prepend=-1, append=-1)) if len(at) else []
+                cuts = np.flatnonzero(np.diff(keys[at] >> 32, prepend=-1, append=-1))
                 if len(at):
                     made = _arrays([(int(keys[at[a]] >> 32), keys[at[a:b]] & 0xFFFFFFFF, docs[at[a:b]]) for a, b in zip(cuts, cuts[1:])])
                     yield made.append_column("found", pa.array(np.full(made.num_rows, found)))
@@ -193,11 +196,12 @@ class SuffixIndex:
         scanned = docs.mapInArrow(_suffix_arrays(self._buckets, self._length), _ARRAYS).withColumn("level", F.lit(None).cast("boolean"))
         for k, (_, level) in enumerate(reversed(self._levels)):
             scanned = scanned.union(level.withColumn("level", F.lit(k < merged)))
-        made = _by_bucket(scanned, self._buckets).mapInArrow(_scan(not last), _ARRAYS + ", found boolean")
-        if not last:
-            made = materialize(made)
-            del self._levels[len(self._levels) - merged :]
-            self._levels.append((size, made.filter("not found").drop("found")))
+        scanned = _by_bucket(scanned, self._buckets)
+        if last:
+            return scanned.mapInArrow(_scan(False), "doc_id long, key long")
+        made = materialize(scanned.mapInArrow(_scan(True), _ARRAYS + ", found boolean"))
+        del self._levels[len(self._levels) - merged :]
+        self._levels.append((size, made.filter("not found").drop("found")))
         return made.filter("found").drop("found").mapInArrow(_list_found, "doc_id long, key long")
 
 
