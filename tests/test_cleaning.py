@@ -63,8 +63,10 @@ def test_year_repair_rowwise(spark, data_dir):
         expected.append((r.source_file, r.line_no, *after))
     got = sorted(((r["source_file"], r["line_no"], r["etd"], r["atd"], r["eta"], r["ata"]) for r in _rows(cleaning.repair_wrong_years(spark, data_dir))), key=_key)
     assert got == sorted(expected, key=_key)
-    log, counts = cleaning.year_repair_log(spark, data_dir)
-    assert log.count() == sum(c.n_cells for c in counts.collect()) == n_changed
+    log = cleaning.year_repair_log(spark, data_dir)
+    counts = {c.rule: c.n_cells for c in cleaning.year_repairs_per_rule(spark, data_dir).collect()}
+    assert log.count() == sum(counts.values()) == n_changed and set(counts) == {2, 3, 4, 5, 6, 7}
+    assert all(r.before.year != r.after.year and (r.before.month, r.before.day) == (r.after.month, r.after.day) for r in log.collect())
 
 
 def _transit_imputed(raw):
@@ -161,6 +163,16 @@ def test_normalize_is_idempotent(spark, tmp_out):
         "CORAL BAY LINE", "Saint-Oriel", "Port D'Ostrel", "CIF", "14j", "Kaven Karitan")
 
 
+def test_frequencies_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.text import frequency_days
+
+    texts = {"99999999999999999999 days": "99999999999999999999j", "0014 J": "14j", "2 weeks": "14j", "000": "0j", "weekly": "weekly", "99999999999999999999 semaines": "699999999999999999993j"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", frequency_days(F.col("t")).alias("f"))
+    assert {r.t: r.f for r in rows.collect()} == texts
+
+
 def test_read_delimited_files_keeps_lineage_and_skips_seen_files(spark, tmp_out):
     from tidewater.sources.raw_files import RAW_VALUE_COLUMNS, ingest_new_files, read_delimited
 
@@ -204,17 +216,83 @@ def test_lines_of_a_file_read_in_several_splits_keep_their_numbers(spark, tmp_ou
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("split", [60, 1000, 1 << 20])
+def test_quoted_cells_may_hold_line_breaks_on_both_sides_of_a_split(spark, tmp_out, split):
+    from tidewater.sources.raw_files import RAW_VALUE_COLUMNS, read_delimited
+
+    # made-up cells with line breaks, separators and quote marks in them
+    cells = ["plain", 'a "quoted" word', "two\nlines", "semi;colon", 'say ""\n;"x"\n\nend', "5\" pipe", "", "\nstarts and ends\n"]
+    rows = [[f"n{k}", *[cells[(k * 7 + c) % len(cells)] for c in range(len(RAW_VALUE_COLUMNS) - 1)]] for k in range(120)]
+    for name in ("a.csv", "b.csv"):
+        pd.DataFrame(rows, columns=RAW_VALUE_COLUMNS).to_csv(os.path.join(tmp_out, name), sep=";", index=False)
+    expected = pd.read_csv(os.path.join(tmp_out, "a.csv"), sep=";", dtype=str, keep_default_na=False).values.tolist()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        got = read_delimited(spark, tmp_out).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in ("a.csv", "b.csv"):
+        mine = sorted((r for r in got if r.source_file == name), key=lambda r: r.line_no)
+        assert [[r[c] or "" for c in RAW_VALUE_COLUMNS] for r in mine] == expected
+
+
 def test_run_counters_agree_with_the_single_steps(spark, sf0001):
     got = {r.counter: r.n for r in cleaning.cleaning_run_counters(spark, sf0001).collect()}
     dates = cleaning.parse_raw_dates(spark, sf0001)
     nulls = {f"null_{c}": dates.filter(f"{c} is null").count() for c in ("etd", "atd", "eta", "ata")}
-    log, _ = cleaning.year_repair_log(spark, sf0001)
-    atd, etd = cleaning.swap_repair_counts(spark, sf0001).first()
+    log = cleaning.year_repair_log(spark, sf0001)
+    swaps = {r.column: r.n for r in cleaning.swap_repair_counts(spark, sf0001).collect()}
     before, after = cleaning.volume_audit_counts(spark, sf0001).first()
     assert got == nulls | {
         "lines": dates.count(),
         "cancelled": cleaning.detect_cancellations(spark, sf0001).filter("shipment_status = 'Cancelled'").count(),
         "null_transit_time": cleaning.impute_transit_time(spark, sf0001).filter("transit_time is null").count(),
-        "year_repairs": log.count(), "atd_swaps": atd, "etd_swaps": etd,
+        "year_repairs": log.count(), "atd_swaps": swaps["atd"], "etd_swaps": swaps["etd"],
         "volume_flags_before": before, "volume_flags_after": after,
     }
+
+
+def test_missing_values_after_cleaning_agree_with_the_single_steps(spark, odd):
+    got = {(r.column, r.origin): r.n_missing for r in cleaning.cleaned_missing_values(spark, odd).collect()}
+    steps = {
+        "original": [cleaning.normalize_text_fields, cleaning.impute_transit_time, cleaning.repair_swapped_day_month, cleaning.impute_volumes, cleaning.derive_period_labels],
+        "new": [cleaning.detect_cancellations, cleaning.transit_outlier_flag, cleaning.derive_delay_measures, cleaning.derive_period_labels],
+    }
+    for origin, jobs in steps.items():
+        for job in jobs:
+            frame = job(spark, odd).toPandas()
+            for column in frame.columns:
+                if (column, origin) in got:
+                    assert got.pop((column, origin)) == int(frame[column].isna().sum()), column
+                    got[column + " checked", origin] = 0
+    assert {c for c, _ in got if not c.endswith("checked")} == {"TOTAL"}
+    assert got["TOTAL", "all"] == got["TOTAL", "original"] + got["TOTAL", "new"]
+
+
+def test_load_counts_and_guard(spark, odd, tmp_out):
+    raw = pd.read_parquet(os.path.join(odd, "shipment_file.parquet"))
+    vessel, carrier = ([(ref.title(x) or "").lower() in ("", "nan") for x in raw[c]] for c in ("vessel", "carrier"))
+    counts = loading.load_counts(spark, odd).first()
+    assert (counts.n_lines, counts.rejected_no_vessel) == (len(raw), sum(vessel))
+    assert counts.rejected_no_carrier == sum(c and not v for v, c in zip(vessel, carrier))
+    assert counts.inserted == len(raw) - counts.rejected_no_vessel - counts.rejected_no_carrier
+    assert counts.vessels_created == loading.vessels_to_create(spark, odd).count()
+    loading.write_load(spark, odd, tmp_out)
+    stored = spark.read.parquet(f"{tmp_out}/shipments")
+    before = sorted(stored.inputFiles())
+    assert {r.reason for r in spark.read.parquet(f"{tmp_out}/rejected").select("reason").collect()} <= {"no_vessel", "no_carrier"}
+    with pytest.raises(ValueError, match="already holds"):
+        loading.write_load(spark, odd, tmp_out)
+    assert sorted(spark.read.parquet(f"{tmp_out}/shipments").inputFiles()) == before
+
+
+def test_loaded_rows_hold_the_values_of_their_lines(spark, sf0001):
+    cleaned = cleaning.clean_shipment_file(spark, sf0001).toPandas()
+    kept = cleaned[cleaned["vessel"].notna() & cleaned["carrier"].notna() & (cleaned["vessel"].str.lower() != "nan") & (cleaned["carrier"].str.lower() != "nan")]
+    loaded = loading.load_cleaned_shipments(spark, sf0001).toPandas()
+    assert len(loaded) == len(kept) and loaded["id"].is_unique
+    assert loaded["id"].min() == spark.read.parquet(f"{sf0001}/shipments.parquet").agg({"id": "max"}).first()[0] + 1
+    pairs = [("port_of_loading", "port_chargement"), ("etd", "etd"), ("ata", "ata"), ("charged_volume", "charged_volume"), ("eta_deviation", "eta_deviation"), ("niveau_retard", "niveau_retard")]
+    for before, after in pairs:
+        assert sorted(map(str, kept[before].tolist())) == sorted(map(str, loaded[after].tolist())), after

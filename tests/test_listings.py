@@ -35,8 +35,20 @@ def test_period_label_and_port_filter(spark, sf001):
     full = {r.kpi_id: r.n for r in kpis.kpi_dashboard(spark, sf001).collect()}
     port = {r.kpi_id: r.n for r in kpis.kpi_dashboard(spark, sf001, port="Dunmarra").collect()}
     assert 0 < port["KPI4"] < full["KPI4"]
-    drill = kpis.kpi3_drilldown(spark, sf001, "Normal")
-    assert drill.filter(F.col("categorie_metier") != "Normal").count() == 0
+
+
+def test_drilldown_shows_the_shipments_behind_each_category(spark, sf001):
+    shown = kpis.kpi3_drilldown(spark, sf001).toPandas().set_index("id")
+    counts = {r.categorie_metier: r.n for r in kpis.kpi3_category_breakdown(spark, sf001).collect()}
+    assert {c: int((shown["categorie_metier"] == c).sum()) for c in counts} == counts
+    category = max(counts, key=counts.get)
+    assert {r.id for r in kpis.kpi3_drilldown(spark, sf001, category).collect()} == set(shown.index[shown["categorie_metier"] == category])
+    assert kpis.kpi3_drilldown(spark, sf001, "no such category").count() == 0
+    ships = {r.id: r for r in spark.read.parquet(f"{sf001}/shipments.parquet").collect()}
+    vessels = {r.id: r for r in spark.read.parquet(f"{sf001}/vessel_registry.parquet").collect()}
+    for r in shown.head(200).itertuples():
+        ship = ships[r.Index]
+        assert (r.vessel_nom, r.carrier, r.port_chargement) == (vessels[ship.vessel_id].nom, vessels[ship.vessel_id].carrier, ship.port_chargement)
 
 
 def test_message_recipients_equal_sql(spark, sf001, odd):

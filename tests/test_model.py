@@ -1,11 +1,15 @@
 import math
 import os
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.ml import many_logistic
+from tidewater.operators.ml.features import CATEGORICAL, NUMERIC
+from tidewater.operators.ml.train import draw_params, fit_preprocessor, transform
 from tidewater.plans import load_sql, model
 from tests.oracle import assert_same
 
@@ -152,8 +156,107 @@ def test_scores_agree_with_threshold_and_eligibility(spark, sf001, logistic):
     assert outlook["n_open"].sum() == len(scores)
 
 
-def test_report_and_saved_model(spark, sf001, logistic):
-    rep = model.training_report(spark, sf001)
-    assert os.path.isdir(os.path.join(rep["path"], "model"))
-    weights = [abs(w) for _, w in rep["weights"]]
-    assert weights == sorted(weights, reverse=True)
+def test_report_agrees_with_the_trained_model(spark, sf001, logistic):
+    rows = model.training_report(spark, sf001).collect()
+    found = {(r.section, r.name): r.value for r in rows}
+    tp, fp, fn, tn = (found["confusion", k] for k in ("tp", "fp", "fn", "tn"))
+    assert tp + fp + fn + tn == logistic.n_test and (tp + tn) / logistic.n_test == pytest.approx(logistic.accuracy)
+    assert found["f1", "test"] == pytest.approx(logistic.f1) == pytest.approx(2 * tp / (2 * tp + fp + fn))
+    assert found["f1", "cv"] == model.f1_decision_threshold(spark, sf001).first().f1
+    assert found["f1", "gap_train_cv"] == found["f1", "train"] - found["f1", "cv"]
+    weights = sorted((r for r in rows if r.section == "weight"), key=lambda r: r.position)
+    assert {r.name for r in weights} == {*NUMERIC, *CATEGORICAL} and [r.position for r in weights] == list(range(1, 12))
+    assert [abs(r.value) for r in weights] == sorted((abs(r.value) for r in weights), reverse=True)
+
+
+def test_monitor_adds_up_to_the_test_figures(spark, sf001, logistic):
+    months = model.delay_model_monitor(spark, sf001).toPandas()
+    assert (months["n"] == months[["tp", "fp", "fn", "tn"]].sum(axis=1)).all() and (months["n_late"] == months["tp"] + months["fn"]).all()
+    total = months[["tp", "fp", "fn", "tn"]].sum()
+    assert months["n"].sum() == logistic.n_test and not months.duplicated(["year", "month_num"]).any()
+    assert (total["tp"] + total["tn"]) / logistic.n_test == pytest.approx(logistic.accuracy)
+    assert 2 * total["tp"] / (2 * total["tp"] + total["fp"] + total["fn"]) == pytest.approx(logistic.f1)
+    assert np.average(months["log_loss"], weights=months["n"]) == pytest.approx(logistic.log_loss)
+
+
+def test_explanations_add_up_to_the_scores(spark, sf001, logistic):
+    parts = model.explain_delay_scores(spark, sf001).toPandas()
+    scores = {r.id: r.probabilite_retard for r in model.score_eligible_shipments(spark, sf001).collect()}
+    sums = parts.groupby("id")["contribution"].agg(["sum", "size"])
+    assert set(sums.index) == set(scores) and (sums["size"] == 12).all()
+    assert all(abs(100 / (1 + math.exp(-s)) - scores[k]) < 0.0501 for k, s in sums["sum"].items())
+    features = parts[parts["feature"] != "intercept"].assign(size=lambda d: d["contribution"].abs()).sort_values(["id", "position"])
+    assert (features.groupby("id")["size"].diff().dropna() <= 0).all() and parts[parts["feature"] == "intercept"]["contribution"].nunique() == 1
+
+
+def test_search_tries_all_draws(spark, sf001, logistic):
+    draws = model.logistic_search(spark, sf001).toPandas()
+    assert len(draws) == 50 and draws["c"].between(0.5, 1000).all() and set(draws["l1_ratio"]) <= {0.0, 0.1, 0.2, 0.3, 0.5}
+    assert draws[draws["chosen"]]["draw"].tolist() == [int(draws["mean_f1"].idxmax()) + 1]
+    assert draw_params("logistic", 50, 42) == draw_params("logistic", 50, 42) != draw_params("logistic", 50, 43)
+
+
+def test_a_saved_model_is_found_until_the_tables_change(spark, sf0001, tmp_out, monkeypatch):
+    for name in model.MODEL_TABLES:
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_out)
+    made = model.trained(spark, tmp_out, "logistic", "chrono", n_iter=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(model.tr, "train", lambda *args, **kw: pytest.fail("trained again"))
+        found = model.trained(spark, tmp_out, "logistic", "chrono", n_iter=2)
+        assert (found.model, found.threshold, found.base_rate, found.figures["n_test"]) == (made.model, made.threshold, made.base_rate, made.figures["n_test"])
+    os.chmod(f"{tmp_out}/shipments.parquet", 0o644)
+    ships = spark.read.parquet(f"{sf0001}/shipments.parquet")
+    pd.DataFrame(ships.filter("id % 7 > 0").toPandas()).to_parquet(f"{tmp_out}/shipments.parquet", coerce_timestamps="us")
+    assert model.trained(spark, tmp_out, "logistic", "chrono", n_iter=2).figures["n_test"] < made.figures["n_test"]
+
+
+def test_models_fitted_together_equal_models_fitted_alone(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((600, 4)) * [1, 2, 0.5, 1]
+    y = (x @ [1.0, -0.7, 0.0, 0.3] + draw.logistic(size=600) > 0.5).astype(float)
+    rows = [(k % 2, k // 100, v.tolist(), float(t)) for k, (v, t) in enumerate(zip(x, y))]
+    frame = spark.createDataFrame(rows, "part long, place long, features array<double>, label double").repartition(3).cache()
+    fits = [many_logistic.Fit(p, take, c, ratio) for p in (0, 1) for take, c, ratio in ((9, 1.0, 0.0), (9, 0.05, 0.5), (3, 100.0, 0.1))]
+    found = many_logistic.fit_many(frame, fits, 4)
+    for fit, got in zip(fits, found):
+        mine = frame.filter(f"part = {fit.part} and place <= {fit.take}").withColumn("vec", array_to_vector("features"))
+        alone = LogisticRegression(
+            featuresCol="vec", regParam=1 / (fit.c * mine.count()), elasticNetParam=fit.l1_ratio, standardization=False, tol=1e-10, maxIter=500
+        ).fit(mine)
+        assert got == pytest.approx([*alone.coefficients, alone.intercept], abs=2e-4)
+    f1 = many_logistic.held_out_f1(frame, fits, found.tolist())
+    for fit, w, value in zip(fits, found, f1):
+        late, said = y[fit.part :: 2] == 1, x[fit.part :: 2] @ w[:-1] + w[-1] >= 0
+        assert value == pytest.approx(2 * (late & said).sum() / (late.sum() + said.sum()))
+
+
+@pytest.mark.parametrize("job", ["train_delay_model_random_split", "train_delay_model_forest", "train_delay_model_forest_chrono"])
+def test_other_models_beat_trivial_baselines(spark, sf001, job):
+    found = getattr(model, job)(spark, sf001).first()
+    labelled = model.delay_feature_frame(spark, sf001).select("id", "etd", "is_delayed").toPandas().sort_values(["etd", "id"], na_position="last")
+    n, late = len(labelled), labelled["is_delayed"]
+    if job.endswith("chrono"):
+        assert found.n_train == math.floor(0.8 * n)
+        test, rate = late.iloc[found.n_train :], late.iloc[: found.n_train].mean()
+    else:
+        sizes = [math.floor(0.2 * c + 0.5) for c in late.value_counts()]
+        assert found.n_test == (sum(sizes) if "random" in job else math.ceil(0.2 * n))
+        test, rate = late, late.mean()
+    q = test.mean()
+    assert found.f1 > 2 * q / (q + 1)
+    assert found.log_loss < -(q * math.log(rate) + (1 - q) * math.log(1 - rate))
+
+
+def test_rare_values_share_a_place(spark):
+    # made-up rows: one port is seen often, one twice, and one only when scoring
+    rows = [(k, k % 2, *[float(k)] * 7, "C", "often" if k > 1 else "rare", "P", None) for k in range(20)]
+    schema = "id long, is_delayed int, " + ", ".join(f"{c} double" for c in NUMERIC) + ", " + ", ".join(f"{c} string" for c in CATEGORICAL)
+    frame = spark.createDataFrame(rows, schema)
+    pre = fit_preprocessor(frame, "forest")
+    new = frame.filter("id = 0").withColumns({"id": F.lit(99).cast("long"), "port_chargement": F.lit("unseen")})
+    got = {r.id: r.features[7:] for r in transform(pre, frame.union(new)).collect()}
+    assert pre.dim == 7 + 2 + 2 + 2 + 1 and got[0] == got[1] == got[99] and got[0] != got[5]
+    assert all(sum(v) == 4 for v in got.values())

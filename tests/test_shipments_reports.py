@@ -13,7 +13,7 @@ SHIPMENT_JOBS = [
     "shipment_search", "filter_options", "export_shipments_by_status", "validate_shipment_records",
     "recalculate_derived_columns",
 ]
-REPORT_JOBS = ["quality_report", "missing_value_report", "top_values_per_column"]
+REPORT_JOBS = ["quality_report", "missing_value_report", "top_values_per_column", "constraint_violations", "daily_shipments_under_way"]
 
 
 @pytest.mark.parametrize("name", SHIPMENT_JOBS)
@@ -122,15 +122,15 @@ def test_recalculated_table_written(spark, sf001, tmp_out):
     assert n == spark.read.parquet(os.path.join(sf001, "shipments.parquet")).count()
 
 
-def test_median_by_rank_matches_exact_median(spark):
+def test_median_of_a_large_group_is_exact(spark):
     import statistics
 
-    from tidewater.functions.ranking import median_by_rank
+    from tidewater.functions.quantiles import quantiles
 
     # one group holds most rows, values repeat
     rows = [("hot" if i % 3 else f"g{i % 7}", float((i * 37) % 101)) for i in range(2000)] + [("hot", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in median_by_rank(df, ["g"], "v").collect()}
+    got = {r.g: r.value for r in quantiles(df, ["g"], ["v"], [0.5], sorted_at_once=50).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -138,16 +138,6 @@ def test_median_by_rank_matches_exact_median(spark):
     assert got == {g: statistics.median(v) for g, v in groups.items()}
 
 
-def test_volume_imputation_rank_method_agrees(spark, sf001):
-    from tidewater.operators import etl
-
-    raw = spark.read.parquet(f"{sf001}/shipment_file.parquet")
-    base = etl.parse_volumes(raw.withColumn("carrier", etl.clean_upper(F.col("carrier"))))
-    a = sorted(map(tuple, etl.impute_volumes(base).select("source_file", "line_no", *etl.VOLUME_COLUMNS).collect()), key=str)
-    b = sorted(map(tuple, etl.impute_volumes(base, median_method="rank").select("source_file", "line_no", *etl.VOLUME_COLUMNS).collect()), key=str)
-    assert a == b
-
-
 def test_distinct_counts_include_empty_texts(spark):
     from tidewater.operators.reports import approx_distinct
 

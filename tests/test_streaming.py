@@ -84,6 +84,37 @@ def test_kpi_refresh_equals_batch_per_month(spark, sf001, tmp_out):
     assert g == w
 
 
+@pytest.mark.parametrize("cuts", [[0.3], [0.1, 0.2, 0.9]])
+def test_streamed_scores_equal_batch_scoring_after_a_stop(spark, sf0001, tmp_out, cuts):
+    from tidewater.operators.ml.score import score_open
+    from tidewater.plans import model
+    from tidewater.streaming import delay_scores
+
+    saved = model.trained(spark, sf0001, "logistic", "chrono", n_iter=2)
+    t = _table(sf0001, "shipment_changes")
+    pdf = t.to_pandas().sort_values(["received_at", "change_id"], kind="mergesort")
+    src, state = os.path.join(tmp_out, "src"), os.path.join(tmp_out, "state")
+    inputs = [spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("shipments", "vessel_registry", "messages")]
+    half = len(pdf) // 2
+    write_files(pdf.iloc[:half], src, [int(c * half) for c in cuts], schema=t.schema)
+    delay_scores.run(spark, src, *inputs, saved, state)
+    write_files(pdf.iloc[half:], src, [half // 3], start=10, schema=t.schema)
+    got = {r.id: tuple(r) for r in delay_scores.run(spark, src, *inputs, saved, state).collect()}
+
+    merged, vessels = changes.merged_tables(spark, sf0001)
+    want = {r.id: tuple(r) for r in score_open(merged, vessels, saved).drop("_probability").collect()}
+    assert got == want and len(got) > 5
+    emitted = spark.read.parquet(os.path.join(state, "scores")).toPandas()
+    named = set(pdf["shipment_id"])
+    assert set(emitted[emitted["batch"] >= 0]["id"]) <= named and "withdrawn" in set(emitted["event"])
+
+    # a batch that is repeated after a stop says the same again
+    last = emitted["batch"].max()
+    ids = spark.createDataFrame([(int(i),) for i in named], "id long")
+    delay_scores.score_batch(spark, int(last), ids, inputs[1], saved, state, 32)
+    assert {r.id: tuple(r) for r in delay_scores.current_scores(spark, state).collect()} == want
+
+
 def test_unread_badges_equal_batch(spark, sf001, tmp_out):
     mt = _table(sf001, "messages")
     et = _table(sf001, "message_events")
@@ -100,7 +131,7 @@ def test_unread_badges_equal_batch(spark, sf001, tmp_out):
     got = {r.user_id: r.unread for r in unread_badges.run(spark, src_m, src_e, users, state).collect()}
     from tidewater.operators import messages as ops
 
-    after, _ = ops.apply_events(spark.read.parquet(f"{sf001}/messages.parquet"), spark.read.parquet(f"{sf001}/message_events.parquet"))
+    after = ops.apply_events(spark.read.parquet(f"{sf001}/messages.parquet"), spark.read.parquet(f"{sf001}/message_events.parquet"))
     want = {r.user_id: r.unread for r in ops.unread_counts(after, users).collect()}
     assert got == want
 

@@ -68,21 +68,54 @@ def running_sums(df: DataFrame, order_cols: list[Column], value_cols: list[str],
     return out.drop("_pid", *[f"_l_{v}" for v in value_cols], *[f"_o_{v}" for v in value_cols])
 
 
-def median_by_rank(df: DataFrame, group_cols: list[str], value_col: str, name: str = "median") -> DataFrame:
-    """Exact median per group (mean of the two middle values) without holding a group in one task.
+def along_groups(
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[Column],
+    carry: list[str] = (),
+    following: dict[str, str] | None = None,
+    position: str | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Values that depend on the rows before or after, within groups of any size.
+
+    ``carry`` columns take the last value that isn't null up to each row.
+    ``following`` maps a new column to the one whose value in the next row it
+    takes (null in the last row). ``position`` names a column for the 1-based
+    place in the group.
 
-    Values are ranked with :func:`positions`; only the one or two middle rows
-    of each group are kept and averaged, so memory per task is independent
-    of a group's size or its number of distinct values.
+    Group columns hold no nulls and ``order_cols`` make the order total. A
+    group that spans several tasks is put together from one row for each task
+    and group at a border, so at most two for each task are broadcast.
     """
-    vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = positions(vals, group_cols, [F.col("_v").asc(), F.col("_tie").asc()], "_r")
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
-    if group_cols:
-        joined = ranked.join(sizes, group_cols)
-    else:
-        joined = ranked.crossJoin(sizes)
-    middle = joined.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-    return middle.groupBy(*group_cols).agg(F.avg("_v").alias(name))
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    following, keys = following or {}, ["_pid", *group_cols]
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *[F.col(g).asc() for g in group_cols], *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    in_order = Window.partitionBy(*keys).orderBy(*order_cols)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({
+            "_place": F.row_number().over(in_order), "_last": F.lead(F.lit(1)).over(in_order).isNull(),
+            **{f"_l_{c}": F.last(c, ignorenulls=True).over(so_far) for c in carry},
+            **{f"_f_{new}": F.lead(c).over(in_order) for new, c in following.items()},
+        })
+
+    group = F.struct(*group_cols)
+    borders = ranged.groupBy("_pid").agg(F.array_distinct(F.array(F.min(group), F.max(group))).alias("g")).select("_pid", F.explode("g").alias("g")).select("_pid", "g.*")
+    at_border = within(ranged.join(F.broadcast(borders), keys, "left_semi"))
+    by_task = Window.partitionBy(*group_cols).orderBy("_pid")
+    earlier = by_task.rowsBetween(Window.unboundedPreceding, -1)
+    before = at_border.filter("_last").select(
+        *keys, F.coalesce(F.sum("_place").over(earlier), F.lit(0)).alias("_n"), *[F.last(f"_l_{c}", ignorenulls=True).over(earlier).alias(f"_b_{c}") for c in carry]
+    )
+    after = at_border.filter("_place = 1").select(*keys, *[F.lead(c).over(by_task).alias(f"_a_{new}") for new, c in following.items()])
+    out = within(ranged).join(F.broadcast(before.join(after, keys)), keys, "left")
+    found = {c: F.coalesce(F.col(f"_l_{c}"), F.col(f"_b_{c}")) for c in carry}
+    found |= {new: F.when(F.col("_last"), F.col(f"_a_{new}")).otherwise(F.col(f"_f_{new}")) for new in following}
+    if position:
+        found[position] = (F.col("_place") + F.coalesce(F.col("_n"), F.lit(0))).cast("long")
+    rest = [F.col(c) for c in df.columns if c not in found]
+    return out.select(*rest, *[value.alias(name) for name, value in found.items()])

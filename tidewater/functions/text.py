@@ -50,10 +50,10 @@ def frequency_days(c: Column) -> Column:
     """
     t = F.lower(clean_spaces(c))
     digits = F.regexp_extract(t, r"(\d+)", 1)
-    n = digits.try_cast("long")
+    n = F.regexp_replace(digits, r"^0+(?=\d)", "")  # may be longer than any number type holds
     weeks = t.contains("semaine") | t.contains("week")
-    days = F.when(weeks, n * 7).otherwise(n)
-    return F.when(digits != "", F.concat(days.cast("string"), F.lit("j"))).otherwise(t)
+    days = F.when(weeks & (F.length(n) < 37), (n.try_cast("decimal(37,0)") * 7).cast("string")).otherwise(n)
+    return F.when(digits != "", F.concat(days, F.lit("j"))).otherwise(t)
 
 
 def first_number(c: Column) -> Column:

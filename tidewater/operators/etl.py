@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import period_month_and_year
 from tidewater.functions.dates import days_between, parse_date_text, swap_day_month, with_year
 from tidewater.functions.numbers import parse_plain_number, parse_volume_text
+from tidewater.functions.quantiles import quantiles
 from tidewater.functions.text import clean_title, clean_upper, frequency_days
 from tidewater.operators.shipments import lateness_level
 
@@ -197,31 +198,17 @@ def audit_flag(charged: Column, confirmed: Column, ratio: float = AUDIT_RATIO) -
     )
 
 
-def impute_volumes(df: DataFrame, median_method: str = "percentile") -> DataFrame:
-    """Zeros to null, cross-fill in a fixed order, then the carrier's median per column.
-
-    ``median_method='percentile'`` aggregates value counts per carrier (fast;
-    state grows with a carrier's distinct volumes, small for typed volumes);
-    ``'rank'`` ranks values across tasks and suits any number of distinct values.
-    """
+def impute_volumes(df: DataFrame) -> DataFrame:
+    """Zeros to null, cross-fill in a fixed order, then the carrier's median per column."""
     z = {c: F.when(F.col(c) != 0, F.col(c)) for c in VOLUME_COLUMNS}
     out = df.withColumns(z)
     out = out.withColumn("charged_volume", F.coalesce("charged_volume", "confirmed_volume", "volume_booked"))
     out = out.withColumn("confirmed_volume", F.coalesce("confirmed_volume", "charged_volume", "volume_booked"))
     out = out.withColumn("volume_booked", F.coalesce("volume_booked", "confirmed_volume", "charged_volume"))
-    known = out.filter(F.col("carrier").isNotNull())
-    if median_method == "rank":
-        from tidewater.functions.ranking import median_by_rank
-
-        meds = known.select("carrier").distinct()
-        for c in VOLUME_COLUMNS:
-            meds = meds.join(median_by_rank(known, ["carrier"], c, f"_med_{c}"), "carrier", "left")
-    else:
-        meds = known.groupBy("carrier").agg(*[F.median(c).alias(f"_med_{c}") for c in VOLUME_COLUMNS])
-    out = out.join(meds, "carrier", "left")
-    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in VOLUME_COLUMNS}).drop(
-        *[f"_med_{c}" for c in VOLUME_COLUMNS]
-    )
+    found = quantiles(out.filter(F.col("carrier").isNotNull()), ["carrier"], list(VOLUME_COLUMNS), [0.5])
+    medians = found.groupBy("carrier").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"_med_{c}") for c in VOLUME_COLUMNS])
+    out = out.join(medians, "carrier", "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in VOLUME_COLUMNS}).drop(*[f"_med_{c}" for c in VOLUME_COLUMNS])
 
 
 def outlier_flag(df: DataFrame, col: str = "transit_time_reel") -> DataFrame:

@@ -38,6 +38,20 @@ def vessels_to_create(raw: DataFrame, registry: DataFrame) -> DataFrame:
     return counts.join(registry.select("nom", "carrier"), ["nom", "carrier"], "left_anti")
 
 
+def _rejection(vessel: Column, carrier: Column) -> Column:
+    """Why a line can't be loaded: a shipment needs a vessel, and the registry knows vessels by name and carrier."""
+    return F.when(missing_vessel(vessel), "no_vessel").when(missing_vessel(carrier), "no_carrier")
+
+
+def line_counts(raw: DataFrame) -> DataFrame:
+    """Lines of a raw file in all, by reason of rejection, and those that can be loaded."""
+    reason = raw.select(_rejection(clean_title(F.col("vessel")), clean_upper(F.col("carrier"))).alias("reason"))
+    return reason.agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("reason").isNull()).alias("inserted"),
+        F.count_if(F.col("reason") == "no_vessel").alias("rejected_no_vessel"), F.count_if(F.col("reason") == "no_carrier").alias("rejected_no_carrier"),
+    )
+
+
 def new_vessel_rows(to_create: DataFrame, registry: DataFrame) -> DataFrame:
     """Registry rows for new pairs: ids continue after the largest existing id, in (nom, carrier) order."""
     top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
@@ -78,11 +92,11 @@ def load_cleaned(cleaned: DataFrame, registry: DataFrame, users: DataFrame, role
     """(shipment rows to insert, rejected lines, registry rows to add).
 
     ``cleaned`` are lines from the cleaning run (normalised names, parsed
-    values). Lines without a vessel or carrier are rejected. Month and year
+    values). Lines without a vessel or carrier are rejected, with a ``reason``. Month and year
     come from ETD when the line has none.
     """
-    rejected = cleaned.filter(missing_vessel(F.col("vessel")) | missing_vessel(F.col("carrier")))
-    kept = cleaned.filter(~(missing_vessel(F.col("vessel")) | missing_vessel(F.col("carrier"))))
+    judged = cleaned.withColumn("reason", _rejection(F.col("vessel"), F.col("carrier")))
+    rejected, kept = judged.filter("reason is not null"), judged.filter("reason is null").drop("reason")
     to_create = kept.groupBy(F.col("vessel").alias("nom"), "carrier").agg(F.count(F.lit(1)).alias("n_lines")).join(
         registry.select("nom", "carrier"), ["nom", "carrier"], "left_anti"
     )

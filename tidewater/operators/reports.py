@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.dates import days_between
+from tidewater.functions.numbers import finite_or_null
+from tidewater.functions.quantiles import quantiles
 from tidewater.operators.shipments import lateness_level
 from tidewater.sources.tables import is_cancelled
 
@@ -112,8 +116,7 @@ def dataset_profile(df: DataFrame) -> DataFrame:
     Three passes, none of them a many-way distinct expansion: (1) one
     aggregation for nulls, counts, means, deviations and extremes; (2) every
     cell as a (column, value) pair, grouped twice for exact distinct counts;
-    (3) numeric cells as (column, value) pairs with ``percentile`` per column
-    (linear interpolation at p*(n-1); its state grows with distinct values).
+    (3) exact quartiles, interpolated at p*(n-1).
     """
     fields = df.schema.fields
     numeric = [i for i, f in enumerate(fields) if isinstance(f.dataType, _NUMERIC)]
@@ -146,10 +149,8 @@ def dataset_profile(df: DataFrame) -> DataFrame:
         .groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct"))
     )
     if numeric:
-        nums = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), finite(i).alias("v")) for i in numeric])).alias("p"))
-        quart = nums.select("p.pos", "p.v").filter(F.col("v").isNotNull()).groupBy("pos").agg(
-            F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-        )
+        found = quantiles(df.select(*[finite(i).alias(str(i)) for i in numeric]), [], [str(i) for i in numeric], [0.25, 0.5, 0.75])
+        quart = found.groupBy(F.col("column").cast("int").alias("pos")).agg(F.transform(F.array_sort(F.collect_list(F.struct("fraction", "value"))), lambda x: x["value"]).alias("q"))
     else:
         quart = df.sparkSession.createDataFrame([], "pos int, q array<double>")
     rows = []
@@ -243,3 +244,62 @@ def approx_distinct(df: DataFrame, log_entries: int = 14) -> DataFrame:
     return out.orderBy("pos").select(
         "column", F.col("_est").cast("long").alias("n_distinct_approx"), F.col("n_null").cast("long")
     )
+
+
+#: Columns that a cleaning run adds to those of the file.
+ADDED_COLUMNS = (
+    "shipment_status", "year", "transit_time_reel", "alerte_outlier", "eta_deviation", "etd_deviation", "is_delayed", "volume_ratio_loaded", "volume_ratio_allocated",
+    "niveau_retard",
+)
+
+
+def missing_after_cleaning(cleaned: DataFrame) -> DataFrame:
+    """Nulls of each column of the cleaned lines, with totals for the file's own columns, the new ones and all."""
+    counts = cleaned.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in (*RAW_VALUE_COLUMNS, *ADDED_COLUMNS)])
+    groups = {"original": RAW_VALUE_COLUMNS, "new": ADDED_COLUMNS, "all": (*RAW_VALUE_COLUMNS, *ADDED_COLUMNS)}
+    rows = [(c, origin, F.col(c)) for origin in ("original", "new") for c in groups[origin]]
+    rows += [("TOTAL", origin, sum((F.col(c) for c in columns), F.lit(0))) for origin, columns in groups.items()]
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(o).alias("origin"), n.cast("long").alias("n_missing")) for c, o, n in rows])))
+
+
+def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break a key, reference or value rule: ``constraint_name`` and the row's id.
+
+    Each table is read once for all its references: its reference columns are
+    stacked, and only values that the target lacks remain.
+    """
+    references = {
+        "shipments": {"vessel_id": "vessel_registry", "createur_id": "app_users", "updated_by_id": "app_users", "deleted_by_id": "app_users"},
+        "messages": {"expediteur_id": "app_users", "destinataire_id": "app_users", "shipment_id": "shipments"},
+        "app_users": {"role_id": "user_roles"},
+    }
+    unique = {"app_users": ("login", ["login"]), "user_roles": ("nom_role", ["nom_role"]), "vessel_registry": ("nom_carrier", ["nom", "carrier"])}
+    found = [tables["app_users"].filter(~F.col("statut").isin("actif", "inactif", "bloqué")).select(F.lit("app_users.statut").alias("constraint_name"), F.col("id").alias("row_id"))]
+    for table, columns in references.items():
+        for target in sorted(set(columns.values())):
+            used = [F.struct(F.lit(f"{table}.{c}").alias("constraint_name"), F.col(c).alias("value")) for c, of in columns.items() if of == target]
+            values = tables[table].select(F.col("id").alias("row_id"), F.inline(F.array(*used))).filter("value is not null")
+            found.append(values.join(tables[target].select(F.col("id").alias("value")), "value", "left_anti").select("constraint_name", "row_id"))
+    for table, (name, columns) in unique.items():
+        given = tables[table].dropna(subset=columns)
+        repeated = given.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        found.append(given.join(repeated, columns, "left_semi").select(F.lit(f"{table}.{name}").alias("constraint_name"), F.col("id").alias("row_id")))
+    return reduce(DataFrame.union, found)
+
+
+def shipments_under_way(ships: DataFrame) -> DataFrame:
+    """Shipments at sea and their confirmed volume for each ``carrier`` and day.
+
+    A shipment adds one at its departure and takes it away at its arrival, so
+    voyages aren't spread out over their days; only carriers are.
+    """
+    volume = F.coalesce(finite_or_null(F.col("confirmed_volume")), F.lit(0.0)).cast("decimal(38,9)")
+    sailed = ships.filter("atd is not null and (ata is null or ata > atd)").select("carrier", "atd", "ata", volume.alias("v"))
+    last = sailed.agg(F.max(F.greatest("atd", "ata")).alias("last"))
+    steps = sailed.select("carrier", F.inline(F.array(
+        F.struct(F.col("atd").alias("day"), F.lit(1).alias("n"), F.col("v")), F.struct(F.col("ata").alias("day"), F.lit(-1).alias("n"), (-F.col("v")).cast("decimal(38,9)").alias("v"))
+    ))).filter("day is not null").groupBy("carrier", "day").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    days = steps.groupBy("carrier").agg(F.min("day").alias("first")).crossJoin(F.broadcast(last)).select("carrier", F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy("carrier").orderBy("day")
+    found = days.join(steps, ["carrier", "day"], "left").select("day", "carrier", F.sum("n").over(so_far).alias("n"), F.sum("v").over(so_far).cast("double").alias("confirmed_volume"))
+    return found.filter("n > 0")

@@ -64,10 +64,17 @@ def repair_wrong_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*LINEAGE, *etl.DATE_COLUMNS)
 
 
-def year_repair_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(change log per changed cell, repaired cells per rule)."""
-    _, log, counts = etl.repair_years_with_log(etl.parse_dates(_raw(spark, data_dir)))
-    return log, counts
+def year_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per date cell that a year rule changed."""
+    _, log, _ = etl.repair_years_with_log(etl.parse_dates(_raw(spark, data_dir)))
+    return log
+
+
+def year_repairs_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of changed date cells for each year rule, also where it is 0."""
+    log = year_repair_log(spark, data_dir)
+    counts = log.agg(*[F.count_if(F.col("rule") == rule).alias(str(rule)) for rule, _, _ in etl.YEAR_RULES])
+    return counts.unpivot([], counts.columns, "rule", "n_cells").withColumn("rule", F.col("rule").cast("int"))
 
 
 def _swapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +88,9 @@ def repair_swapped_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of repaired ATD and ETD cells."""
-    return _swapped(spark, data_dir).agg(
-        F.count_if("_atd_swapped").alias("atd_repaired"), F.count_if("_etd_swapped").alias("etd_repaired")
-    )
+    """Number of actual and estimated departure dates mended by exchanging day and month."""
+    counts = _swapped(spark, data_dir).agg(F.count_if("_atd_swapped").alias("atd"), F.count_if("_etd_swapped").alias("etd"))
+    return counts.unpivot([], ["atd", "etd"], "column", "n")
 
 
 def _volumes_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +159,11 @@ def clean_shipment_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.clean_lines(ingest_shipment_file(spark, data_dir), materialize=_materialized)
 
 
+def cleaned_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells of each column after a cleaning run over all lines, for the file's own columns and the new ones."""
+    return reports.missing_after_cleaning(etl.clean_lines(_raw(spark, data_dir), materialize=_materialized))
+
+
 def cleaning_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The reports of a cleaning run: missing values of the raw lines and a quality summary."""
     cleaned = clean_shipment_file(spark, data_dir)

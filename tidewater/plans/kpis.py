@@ -100,6 +100,14 @@ def write_scorecard(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     return reader.load(out_dir).count()
 
 
-def kpi3_drilldown(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
-    """The shipments of one KPI3 business category."""
-    return kpi3_per_shipment(spark, data_dir).filter(F.col("categorie_metier") == category)
+def kpi3_drilldown(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """The shipments behind one KPI3 delay category, or behind all of them."""
+    ships = live(read_shipments(spark, data_dir))
+    found = kpi.kpi3_per_shipment(ships)
+    if category is not None:
+        found = found.filter(F.col("categorie_metier") == category)
+    shown = with_vessel(ships.select("id", "vessel_id", "month", "port_chargement", "port_dechargement"), read_table(spark, data_dir, "vessel_registry"), "left")
+    return found.join(shown, "id").select(
+        "id", "carrier", F.col("vessel").alias("vessel_nom"), "month", "port_chargement", "port_dechargement", "etd_deviation", "eta_deviation",
+        "niveau_etd_deviation", "niveau_delay_days", "categorie_metier", "niveau_global",
+    )

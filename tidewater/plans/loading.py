@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import kpi, loading
 from tidewater.plans.cleaning import clean_shipment_file
 from tidewater.sources.tables import read_table
+from tidewater.sources.versions import exists
 
 
 def vessels_to_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,25 +48,26 @@ def load_cleaned_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserted and rejected line counts of a load."""
-    rows, rejected, added = _load(spark, data_dir, onto_existing=True)
-    return rows.agg(F.count(F.lit(1)).alias("inserted")).crossJoin(
-        rejected.agg(F.count(F.lit(1)).alias("rejected"))
-    ).crossJoin(added.agg(F.count(F.lit(1)).alias("vessels_created")))
+    """Lines read, inserted and rejected by a load, and vessels created."""
+    raw = read_table(spark, data_dir, "shipment_file")
+    created = vessels_to_create(spark, data_dir).agg(F.count(F.lit(1)).alias("vessels_created"))
+    return loading.line_counts(raw).crossJoin(created)  # one row each
 
 
 def write_load(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the stored table plus loaded rows, and the grown registry; return the counts.
+    """Load the cleaned lines into the empty shipment table under ``out_dir``; return the counts.
 
-    The target is written only when it does not exist yet, so a second run
-    does not load the same file twice.
+    A shipment table that already holds rows is left as it is, and the load
+    fails: loading twice would double every shipment. Rejected lines are
+    written with their reason.
     """
-    rows, rejected, added = _load(spark, data_dir, onto_existing=True)
-    ships = read_table(spark, data_dir, "shipments")
-    table = ships.unionByName(rows.select(*ships.columns))
-    table.write.mode("errorifexists").parquet(f"{out_dir}/shipments")
-    read_table(spark, data_dir, "vessel_registry").unionByName(added).write.mode("errorifexists").parquet(f"{out_dir}/vessel_registry")
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    target = f"{out_dir}/shipments"
+    if exists(spark, target) and spark.read.parquet(target).limit(1).count():
+        raise ValueError(f"{target} already holds shipments")
+    rows, rejected, added = _load(spark, data_dir, onto_existing=False)
+    read_table(spark, data_dir, "vessel_registry").unionByName(added).write.mode("overwrite").parquet(f"{out_dir}/vessel_registry")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rows.select(*read_table(spark, data_dir, "shipments").columns).write.mode("overwrite").parquet(target)
     return load_counts(spark, data_dir)
 
 

@@ -9,24 +9,21 @@ from tidewater.sources.tables import read_table
 
 
 def apply_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _ = ops.apply_events(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "message_events"))
-    return out
+    return ops.apply_events(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "message_events"))
 
 
 def ignored_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ignored = ops.apply_events(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "message_events"))
-    return ignored
+    """Number of read and delete events that changed no message, by cause."""
+    return ops.ignored_events(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "message_events"))
 
 
 def write_message_events(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the updated message table (all stored columns) and return the ignored-event report."""
-    from pyspark.sql import functions as F
-
     msgs = read_table(spark, data_dir, "messages")
-    out, ignored = ops.apply_events(msgs, read_table(spark, data_dir, "message_events"))
+    out = ops.apply_events(msgs, read_table(spark, data_dir, "message_events"))
     full = msgs.drop("lu").join(out.select("id", "lu"), "id", "inner")
     full.write.mode("overwrite").parquet(out_dir)
-    return ignored.orderBy(F.col("cause"))
+    return ignored_message_events(spark, data_dir)
 
 
 def unread_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,32 @@
 """Delay-risk model jobs: features, splits, encodings, oversampling, training and scoring.
 
-Training jobs search, threshold, evaluate and save a model; scoring jobs
-load the saved model. Trained results are kept per data folder for the
-life of the process so the scoring jobs reuse the model instead of
-retraining it.
+Training jobs search, threshold, evaluate and save a model. Models are saved
+under the folder that ``spark.tidewater.models`` names, by default in the
+checkpoint folder, each by its kind, its split and the state of the tables it
+was learnt from. So scoring and monitoring find the model in any later session,
+and train a new one only when there is none for the tables as they are.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ml import encode, features, smote, split
+from tidewater.operators.ml import encode, evaluate, features, smote, split
 from tidewater.operators.ml import score as scoring
 from tidewater.operators.ml import train as tr
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import read_table
+from tidewater.sources.versions import newest_finished, tables_version
 
 DEFAULT_SEED = 42
 DEFAULT_RATIO = 0.5
-SEARCH_DRAWS = 3
-
-_TRAINED: dict[tuple, tuple[tr.TrainResult, str]] = {}
+#: Draws of the forest search. A forest of hundreds of trees takes many Spark jobs, so fewer are tried than for the logistic model.
+FOREST_DRAWS = 2
+MODEL_TABLES = ["shipments", "vessel_registry"]
 
 
 def delay_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,75 +83,83 @@ def _split_rows(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     return frame.join(s, "id")
 
 
-def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(checkpoint_root(spark), "models", f"{name}-{tag}")
+def models_folder(spark: SparkSession) -> str:
+    return spark.conf.get("spark.tidewater.models", None) or os.path.join(checkpoint_root(spark), "models")
+
+
+def trained(spark: SparkSession, data_dir: str, kind: str, how: str, n_iter: int | None = None) -> tr.SavedModel:
+    """The saved model for the tables as they are; it is trained and saved first if there is none."""
+    n_iter = n_iter or (FOREST_DRAWS if kind == "forest" else tr.DRAWS[kind])
+    folder = os.path.join(models_folder(spark), f"{kind}-{how}-{n_iter}-{tables_version(spark, data_dir, MODEL_TABLES)}")
+    path = newest_finished(spark, folder, "meta")
+    if path is None:
+        path = os.path.join(folder, uuid.uuid4().hex[:12])
+        tr.save(tr.train(_split_rows(spark, data_dir, how), "split", kind, n_iter=n_iter, seed=DEFAULT_SEED), spark, path)
+    return tr.load(spark, path)
 
 
-def trained(spark: SparkSession, data_dir: str, kind: str, how: str, n_iter: int = SEARCH_DRAWS) -> tuple[tr.TrainResult, str]:
-    """Train (once per process and data folder), save, and return the result and its path."""
-    key = (os.path.abspath(data_dir), kind, how, n_iter)
-    if key not in _TRAINED:
-        result = tr.train(_split_rows(spark, data_dir, how), "split", kind, n_iter=n_iter, seed=DEFAULT_SEED)
-        path = _model_dir(spark, data_dir, f"{kind}-{how}")
-        tr.save(result, path)
-        _TRAINED[key] = (result, path)
-    return _TRAINED[key]
+def _row(spark: SparkSession, values: dict) -> DataFrame:
+    kinds = {int: "bigint", float: "double"}
+    return spark.createDataFrame([tuple(values.values())], ", ".join(f"{name} {kinds.get(type(v), 'double')}" for name, v in values.items()))
 
 
-def _summary(spark: SparkSession, result: tr.TrainResult, with_base_rate: bool = False, with_gap: bool = False) -> DataFrame:
-    m = result.test_metrics
-    row = {"n_train": result.n_train, "n_test": result.n_test}
-    if with_base_rate:
-        row["base_rate"] = result.base_rate
-    row.update(threshold=result.threshold, accuracy=m["accuracy"], precision=m["precision"], recall=m["recall"], f1=m["f1"],
-               log_loss=m["log_loss"])
-    if with_gap:
-        row["train_cv_gap"] = result.train_f1 - result.cv_f1
-    schema = ", ".join(f"{k} {'bigint' if k in ('n_train', 'n_test') else 'double'}" for k in row)
-    return spark.createDataFrame([tuple(row.values())], schema)
+def _summary(spark: SparkSession, saved: tr.SavedModel, more: dict | None = None) -> DataFrame:
+    found = saved.figures
+    sizes = {k: found[k] for k in ("n_train", "n_test")} | (more or {})
+    return _row(spark, sizes | {"threshold": saved.threshold} | {k: found[k] for k in ("accuracy", "precision", "recall", "f1", "log_loss")})
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model on the chronological split: one row of test quality."""
-    result, _ = trained(spark, data_dir, "logistic", "chrono")
-    return _summary(spark, result, with_base_rate=True)
+    saved = trained(spark, data_dir, "logistic", "chrono")
+    return _summary(spark, saved, {"base_rate": saved.base_rate})
 
 
 def train_delay_model_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = trained(spark, data_dir, "logistic", "round")
-    return _summary(spark, result)
+    return _summary(spark, trained(spark, data_dir, "logistic", "round"))
 
 
 def train_delay_model_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = trained(spark, data_dir, "forest", "ceil")
-    return _summary(spark, result, with_gap=True)
+    saved = trained(spark, data_dir, "forest", "ceil")
+    gap = saved.figures["train_search_f1"] - saved.figures["search_f1"]
+    return _summary(spark, saved).withColumn("train_cv_gap", F.lit(gap))
 
 
 def train_delay_model_forest_chrono(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = trained(spark, data_dir, "forest", "chrono")
-    return _summary(spark, result)
+    return _summary(spark, trained(spark, data_dir, "forest", "chrono"))
+
+
+def training_report(spark: SparkSession, data_dir: str, kind: str = "logistic", how: str = "chrono") -> DataFrame:
+    """F1 on training, out-of-fold and test rows with their gaps, the confusion matrix and the feature weights by size."""
+    found = trained(spark, data_dir, kind, how).figures
+    f1 = {"train": found["train_f1"], "cv": found["threshold_row"]["f1"], "test": found["f1"]}
+    f1 |= {"gap_train_cv": f1["train"] - f1["cv"], "gap_cv_test": f1["cv"] - f1["test"]}
+    rows = [("f1", name, float(value), None) for name, value in f1.items()]
+    rows += [("confusion", name, float(found[name]), None) for name in ("tn", "fp", "fn", "tp")]
+    rows += [("weight", name, float(value), k) for k, (name, value) in enumerate(found["weights"], start=1)]
+    return spark.createDataFrame(rows, "section string, name string, value double, position int")
 
 
-def training_report(spark: SparkSession, data_dir: str, kind: str = "logistic", how: str = "chrono") -> dict:
-    """Cross-validation F1, its gaps to train and test F1, and feature weights by magnitude."""
-    result, path = trained(spark, data_dir, kind, how)
-    return {
-        "path": path, "params": result.params, "cv_f1": result.cv_f1, "test_f1": result.test_metrics["f1"],
-        "cv_test_gap": result.cv_f1 - result.test_metrics["f1"], "train_f1": result.train_f1,
-        "train_cv_gap": result.train_f1 - result.cv_f1, "weights": tr.feature_weights(result),
-        "confusion": {k: result.test_metrics[k] for k in ("tp", "fp", "fn", "tn")},
-    }
+def logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings that the search for the logistic model drew, with the cross-validated F1 of each."""
+    rows = [(k, d["c"], d["l1_ratio"], d["ratio"], d["mean_f1"], d["chosen"]) for k, d in enumerate(trained(spark, data_dir, "logistic", "chrono").figures["search"], start=1)]
+    return spark.createDataFrame(rows, "draw int, c double, l1_ratio double, sampling_ratio double, mean_f1 double, chosen boolean")
 
 
 def f1_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _ = trained(spark, data_dir, "logistic", "chrono")
-    return result.threshold_row
+    return _row(spark, trained(spark, data_dir, "logistic", "chrono").figures["threshold_row"])
+
+
+def delay_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved model does on shipments newer than its training data, by month of planned departure."""
+    saved = trained(spark, data_dir, "logistic", "chrono")
+    newer = _split_rows(spark, data_dir, "chrono").filter("split = 'test'")
+    scored = tr.score(saved.model, tr.transform(saved.preprocessor, newer))
+    return evaluate.by_month(scored, saved.threshold)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, path = trained(spark, data_dir, "logistic", "chrono")
-    saved = tr.load(spark, path)
+    saved = trained(spark, data_dir, "logistic", "chrono")
     return scoring.score_open(read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "vessel_registry"), saved)
 
 
@@ -158,6 +168,12 @@ def score_eligible_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir).drop("_probability")
 
 
+def explain_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to the log-odds of delay of each eligible open shipment."""
+    saved = trained(spark, data_dir, "logistic", "chrono")
+    return scoring.explain_open(read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "vessel_registry"), saved)
+
+
 def carrier_delay_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier: eligible open shipments, mean model risk, predicted late, historical delay rate."""
     ships = read_table(spark, data_dir, "shipments")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import reports as ops
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import is_cancelled, live_shipments_with_carrier, read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,15 @@ def approx_route_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct(read_table(spark, data_dir, "shipment_file"))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break the keys, references and allowed values that plain files don't enforce."""
+    names = ("shipments", "messages", "app_users", "user_roles", "vessel_registry")
+    return ops.constraint_violations({name: read_table(spark, data_dir, name) for name in names})
+
+
+def daily_shipments_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments and confirmed volume at sea on every day, per carrier."""
+    ships = live_shipments_with_carrier(spark, data_dir)
+    return ops.shipments_under_way(ships.filter(~is_cancelled()))

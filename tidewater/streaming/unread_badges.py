@@ -60,7 +60,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, state_d
     e = e.join(m.select(F.col("id").alias("message_id")), "message_id", "left_semi").unionByName(
         e.filter(F.col("event_type") == ops.READ_CONVERSATION)
     )
-    after, _ = ops.apply_events(m, e)
+    after = ops.apply_events(m, e)
     u = users.select(F.col("id").alias("user_id")).withColumn("bucket", bucket_of(F.col("user_id"), n_buckets)).filter(
         F.col("bucket").isin(buckets)
     )
