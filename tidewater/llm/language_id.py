@@ -138,19 +138,24 @@ def label_texts(texts: list[str], model: Model, switch: float = SWITCH) -> list[
     path = best_path(scores, bounds, switch)
     letters = np.diff(np.append(words, len(cells)))
     first = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    share = np.bincount(text * len(model.languages) + path, letters, len(texts) * len(model.languages)).reshape(len(texts), -1)
+    told = letters * fits.any(axis=1)  # letters of a script that no language uses count for none
+    share = np.bincount(text * len(model.languages) + path, told, len(texts) * len(model.languages)).reshape(len(texts), -1)
+    total = np.bincount(text, letters, len(texts))
     new = np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (text[1:] != text[:-1])))
     begins, ends = at[words[new]], at[np.append(words, len(cells))[np.append(new[1:], len(words))] - 1] + 1
     cuts = np.searchsorted(text[new], np.arange(len(texts) + 1))
     for k in np.flatnonzero(np.diff(bounds)):
         best = int(share[k].argmax())
         spans = [{"begin": int(begins[i] - first[k]), "end": int(ends[i] - first[k]), "lang": model.languages[path[new[i]]]} for i in range(cuts[k], cuts[k + 1])]
-        out[k] = (model.languages[best], float(share[k, best] / share[k].sum()), spans)
+        out[k] = (model.languages[best], float(share[k, best] / total[k]), spans)
     return out
 
 
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (share of letters in that language) and ``spans`` for each row of columns ``doc_id`` and ``text``."""
+    """``doc_id``, ``lang_pred``, ``score`` (share of letters in that language) and ``spans`` for each row of columns ``doc_id`` and ``text``.
+
+    A text in a script that no learned language uses has score 0.
+    """
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))

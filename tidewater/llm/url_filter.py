@@ -3,12 +3,12 @@
 The longest rule that fits decides. Where none fits, a page is blocked if its
 canonical address is listed. A blocked Bloom filter of the list, one 256-bit
 block for each address, lets few other pages through to an exact join with the
-list, which removes the false ones. The filter is built by aggregation and has
-a fixed largest size; a list that outgrows it only sends more pages to the
-join, so the verdicts stay right.
+list, which removes the false ones. No other page is shuffled. The filter is
+built by aggregation and grows with the list up to a largest size; a list that
+outgrows that only sends more pages to the join, so the verdicts stay right.
 
 A null address, or one without ``://``, has an empty host and path and is
-allowed. Rows with equal ids are judged each by itself.
+allowed. Rows with equal ids are judged each by itself, and no rows give none.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the filter. At most so many rows of four longs go to every task, about 5 MB.
-BLOCKS = 1 << 16
+#: Addresses for each block of the filter; at 16, about one page in 300 passes by mistake.
+PER_BLOCK = 16
+#: At most so many rows of four longs go to every task, about 40 MB.
+MOST_BLOCKS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,18 +45,18 @@ def canonical(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(F.regexp_replace(host, r"^www\.|:[0-9]*$", ""), F.regexp_replace(path, r"(/|\.html?)*$", "")))
 
 
-def _cell(address: Column) -> tuple[Column, list[Column]]:
+def _cell(address: Column, blocks: int) -> tuple[Column, list[Column]]:
     """The block of an address, and its bits there: two in each of four longs."""
-    block = F.pmod(F.xxhash64(F.lit(1), address), F.lit(BLOCKS)).cast("int")
+    block = F.pmod(F.xxhash64(F.lit(1), address), F.lit(blocks)).cast("int")
     bits = F.xxhash64(F.lit(2), address)
     one = F.lit(1).cast("long")
     places = [F.shiftrightunsigned(bits, 6 * k).bitwiseAND(F.lit(63)).cast("int") for k in range(8)]
     return block, [F.call_function("shiftleft", one, places[2 * k]).bitwiseOR(F.call_function("shiftleft", one, places[2 * k + 1])) for k in range(4)]
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
+def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
     """Blocks of the filter for column ``address``: ``block`` and the longs ``w0`` to ``w3``."""
-    block, bits = _cell(F.col("address"))
+    block, bits = _cell(F.col("address"), blocks)
     return listed.filter("address is not null").groupBy(block.alias("block")).agg(*[F.bit_or(b).alias(f"w{k}") for k, b in enumerate(bits)])
 
 
@@ -74,12 +76,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule]) -> Da
 
     host, path = host_and_path(F.col("url"))
     known = listed.select(canonical(host, path).alias("address")).filter("address is not null").distinct()
-    block, bits = _cell(F.col("address"))
-    parts = parts.withColumn("block", F.when(F.col("by_rule").isNull(), block))
-    tested = parts.join(F.broadcast(bloom_filter(known)), "block", "left")
+    blocks = min(MOST_BLOCKS, 1 + known.count() // PER_BLOCK)
+    block, bits = _cell(F.col("address"), blocks)
+    tested = parts.withColumn("block", F.when(F.col("by_rule").isNull(), block)).join(F.broadcast(bloom_filter(known, blocks)), "block", "left")
     possible = F.coalesce(*[F.when(F.col(f"w{k}").bitwiseAND(b) != b, F.lit(False)) for k, b in enumerate(bits)], F.col("w0").isNotNull())
-    # no address starts with a slash, so the other pages find nothing, and are spread over the tasks
-    sought = tested.withColumn("sought", F.when(possible, F.col("address")).otherwise(F.concat(F.lit("/"), F.xxhash64("page_id", "path"))))
-    found = sought.join(known.withColumnRenamed("address", "sought").withColumn("hit", F.lit(True)), "sought", "left")
+    hits = tested.filter(possible).join(known.withColumn("hit", F.lit(True)), "address", "left")
+    judged = tested.filter(~possible).withColumn("hit", F.lit(None).cast("boolean")).unionByName(hits)
     verdict = F.coalesce("by_rule", F.when(F.col("hit"), F.lit("block")), F.lit("allow"))
-    return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
