@@ -289,7 +289,8 @@ def test_load_counts_and_guard(spark, odd, tmp_out):
 
 def test_loaded_rows_hold_the_values_of_their_lines(spark, sf0001):
     cleaned = cleaning.clean_shipment_file(spark, sf0001).toPandas()
-    kept = cleaned[cleaned["vessel"].notna() & cleaned["carrier"].notna() & (cleaned["vessel"].str.lower() != "nan") & (cleaned["carrier"].str.lower() != "nan")]
+    missing = [cleaned[c].fillna("").str.strip().str.lower().isin(["", "nan"]) for c in ("vessel", "carrier")]
+    kept = cleaned[~missing[0] & ~missing[1]]
     loaded = loading.load_cleaned_shipments(spark, sf0001).toPandas()
     assert len(loaded) == len(kept) and loaded["id"].is_unique
     assert loaded["id"].min() == spark.read.parquet(f"{sf0001}/shipments.parquet").agg({"id": "max"}).first()[0] + 1
