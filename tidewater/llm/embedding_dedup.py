@@ -12,7 +12,8 @@ hold their vectors together, never pairs.
 
 Each row gets a row. Vectors that are null, empty or zero, or hold null or
 non-finite components, have no links, and vectors of different lengths none
-with each other. Rows with a null id are left out.
+with each other. Rows with equal ids share their links, as one vector's would be.
+Rows with a null id are left out, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ which is the only limit; prediction reads every whole text.
 
 A null text or one without letters is ``und`` with a score of 0 and no spans.
 Each row gets a row. Letters of a script that no language was seen in don't
-favour any.
+favour any. No rows give no rows.
 """
 
 from __future__ import annotations

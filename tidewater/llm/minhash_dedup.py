@@ -19,7 +19,7 @@ A pair with a similarity of 0.8 is missed by all tables with a chance of about
 Each row gets a row. Rows with equal ids are linked if any of their texts are,
 and equal texts under one id change nothing. Rows with a null id are left out.
 Null texts and texts without words have an empty set and are linked with
-nothing.
+nothing. No rows give no rows.
 """
 
 from __future__ import annotations

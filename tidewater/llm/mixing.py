@@ -4,7 +4,8 @@ A source's mean repetition rate is its target share over its actual share. A
 document's number of copies inverts the Poisson distribution with that mean at
 a point that a hash of its id and a seed gives. So the choice needs no state,
 the same seed gives the same mix, and a higher rate never gives a document
-fewer copies. Copies are then dealt out and ordered by another hash.
+fewer copies. Copies are then dealt out and ordered by another hash. No rows give
+no rows.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ Tasks pack what they read, without a shuffle. A task ends with less than one
 window of tokens left over, which become sequences of smaller powers of two.
 
 Repeated rows are packed as often as they occur, and a null text is empty.
-Null ids are kept.
+Null ids are kept. No rows give no rows.
 """
 
 from __future__ import annotations

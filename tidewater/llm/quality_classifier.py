@@ -13,7 +13,7 @@ labelled rows, which is its only limit; scoring reads every whole text.
 Null texts are empty and get a score like all texts without features. Each row
 gets a row. Labels that are null or name no document are ignored, and a
 document with several labels counts with each. If only one label occurs, all
-scores are the share of ones.
+scores are the share of ones. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ All of it is column expressions. Only sketches are shuffled, one for each
 group and task, so the size of a group doesn't matter.
 
 Rows without a language or source form groups of their own. A null text has no
-words and fails. Rows with equal ids are judged each by itself.
+words and fails. Rows with equal ids are judged each by itself, and no rows give
+no rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ looks up a control byte's four lengths in a table and picks all ids at once.
 
 The files are Parquet tables, so any store that Spark reads can hold them:
 ``ranks`` (rank, id) and ``blocks``, one row for each run of documents, whose
-files and rows follow the document order.
+files and rows follow the document order. No documents give
+empty tables.
 """
 
 from __future__ import annotations
