@@ -22,3 +22,10 @@ def test_quantiles_are_exact_for_large_groups_ties_and_extremes(spark, sorted_at
             expected |= {(g if isinstance(g, str) else None, c, f): np.quantile(values, f) for f in (0.0, 0.25, 0.5, 0.99) if len(values)}
     assert got.keys() == expected.keys()
     assert all(got[k] == pytest.approx(expected[k], rel=1e-12) for k in got)
+
+
+def test_a_quantile_between_two_frequent_values_is_found(spark):
+    # made-up values: the median lies between two values that fill half of the rows each
+    rows = spark.range(4000, numPartitions=4).selectExpr("if(id % 2 = 0, 1.0D, 2.0D) AS x")
+    got = {r.fraction: r.value for r in quantiles(rows, [], ["x"], [0.25, 0.5, 0.75], sorted_at_once=20).collect()}
+    assert got == {0.25: 1.0, 0.5: 1.5, 0.75: 2.0}
