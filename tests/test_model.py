@@ -113,6 +113,22 @@ def test_neighbours_are_found_when_leaves_hold_one_percent_of_the_points(spark):
     assert (found["dist"] <= fifth[found["id"]] + 1e-9).mean() >= 0.9
 
 
+def test_neighbours_are_found_across_the_cells_of_a_large_table(spark):
+    from tidewater.operators.ml import smote
+
+    # made-up points: many clusters in eight dimensions, and one point that fills more than a cell
+    draw = np.random.default_rng(6)
+    points = np.concatenate([0.3 * draw.standard_normal((5000, 8)) + 4 * draw.integers(0, 3, (40, 8))[draw.integers(0, 40, 5000)], np.ones((1500, 8))])
+    frame = spark.createDataFrame(pd.DataFrame({"id": range(len(points)), "features": [list(map(float, v)) for v in points]}))
+    found = smote.with_neighbours(frame, cell=500)
+    moved = frame.mapInArrow(smote._into_cells(smote._cuts(points, len(points), 500, 5)), "cell long, home boolean, id long, features array<double>").toPandas()
+    assert moved["home"].sum() == len(points) and moved["cell"].nunique() >= 10 and moved["cell"].value_counts().max() < 1500
+    got = found.toPandas().set_index("id")["distances"]
+    assert sorted(got.index) == list(range(len(points))) and (got.map(len) == 5).all()
+    fifth = [np.sqrt(np.partition(((points - x) ** 2).sum(axis=1), 5)[5]) for x in points]
+    assert np.mean([got[i][4] <= fifth[i] + 1e-9 for i in range(len(points))]) >= 0.9
+
+
 def test_too_few_delayed_rows_are_an_error(spark):
     from tidewater.operators.ml import smote
 
