@@ -3,7 +3,9 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators import etl
 from tidewater.plans import cleaning, load_sql, loading
 from tests import cleaning_rowwise as ref
 from tests.oracle import assert_same
@@ -297,3 +299,19 @@ def test_loaded_rows_hold_the_values_of_their_lines(spark, sf0001):
     pairs = [("port_of_loading", "port_chargement"), ("etd", "etd"), ("ata", "ata"), ("charged_volume", "charged_volume"), ("eta_deviation", "eta_deviation"), ("niveau_retard", "niveau_retard")]
     for before, after in pairs:
         assert sorted(map(str, kept[before].tolist())) == sorted(map(str, loaded[after].tolist())), after
+
+
+def test_lines_of_a_busy_route_or_carrier_are_not_brought_to_one_task(spark):
+    # made-up lines: all of one route and one carrier
+    lines = spark.range(2000, numPartitions=4).selectExpr(
+        "'A' AS port_of_loading", "'B' AS port_of_discharge", "'C' AS carrier", "if(id % 2 = 0, double(id), null) AS transit_time",
+        "if(id % 4 = 0, 5D, null) AS volume_booked", "null AS confirmed_volume", "null AS charged_volume",
+    ).withColumns({c: F.col(c).cast("double") for c in ("confirmed_volume", "charged_volume")})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent around without being told to
+    try:
+        filled = etl.impute_volumes(etl.impute_transit_time(lines.repartition(4).localCheckpoint()))
+        rows = filled.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({r.task for r in rows}) == 4
+    assert {(r.transit_time is None, r.volume_booked, r.charged_volume) for r in rows} == {(False, 5.0, 5.0)}

@@ -61,9 +61,9 @@ def parse_transit(df: DataFrame) -> DataFrame:
 def impute_transit_time(df: DataFrame) -> DataFrame:
     """Missing transit time <- median of its route <- median of the whole input.
 
-    Route medians are one row per (load port, discharge port), so the join
-    back is a broadcast once AQE sees their size; the global median is a
-    single row.
+    Route medians are one row per (load port, discharge port) and are sent to
+    all tasks. A join by route would bring all lines of a busy route to one
+    task. The global median is a single row.
     """
     route = ["port_of_loading", "port_of_discharge"]
     route_med = (
@@ -72,7 +72,7 @@ def impute_transit_time(df: DataFrame) -> DataFrame:
         .agg(F.median("transit_time").alias("_route_med"))
     )
     global_med = df.agg(F.median("transit_time").alias("_global_med"))
-    out = df.join(route_med, route, "left").crossJoin(F.broadcast(global_med))
+    out = df.join(F.broadcast(route_med), route, "left").crossJoin(F.broadcast(global_med))
     filled = F.coalesce(F.col("transit_time"), F.col("_route_med"), F.col("_global_med"))
     return out.withColumn("transit_time", filled.cast("double")).drop("_route_med", "_global_med")
 
@@ -207,7 +207,7 @@ def impute_volumes(df: DataFrame) -> DataFrame:
     out = out.withColumn("volume_booked", F.coalesce("volume_booked", "confirmed_volume", "charged_volume"))
     found = quantiles(out.filter(F.col("carrier").isNotNull()), ["carrier"], list(VOLUME_COLUMNS), [0.5])
     medians = found.groupBy("carrier").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"_med_{c}") for c in VOLUME_COLUMNS])
-    out = out.join(medians, "carrier", "left")
+    out = out.join(F.broadcast(medians), "carrier", "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in VOLUME_COLUMNS}).drop(*[f"_med_{c}" for c in VOLUME_COLUMNS])
 
 
