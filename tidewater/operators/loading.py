@@ -107,7 +107,8 @@ def load_cleaned(cleaned: DataFrame, registry: DataFrame, users: DataFrame, role
         cleaned.select("operateur"), users, roles
     ).select("operateur", F.col("user_id").alias("createur_id"))
     admin = users.filter(F.col("login") == ADMIN_LOGIN).agg(F.min("id").alias("_admin"))
-    rows = kept.join(vid, ["vessel", "carrier"], "left").join(op_keys, "operateur", "left").crossJoin(F.broadcast(admin))
+    # both are small beside the lines, and a few operators have most lines
+    rows = kept.join(F.broadcast(vid), ["vessel", "carrier"], "left").join(F.broadcast(op_keys), "operateur", "left").crossJoin(F.broadcast(admin))
     numbered = positions(rows, [], [F.col("source_file").asc(), F.col("line_no").asc(), F.xxhash64(*rows.columns).asc()], "_pos")
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
     now = loaded_at if loaded_at is not None else F.current_timestamp()

@@ -13,6 +13,7 @@ nothing is inferred.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 
@@ -29,6 +30,9 @@ RAW_VALUE_COLUMNS = (
     "charged_volume", "month", "operateur",
 )
 
+#: Lines that one task compares with each other, about.
+LINES_TOGETHER = 200_000
+
 
 def _ends_in_quotes(line: Column, sep: str) -> Column:
     """Whether a quoted cell is still open after the line, if none was before it."""
@@ -77,8 +81,13 @@ def read_delimited(spark: SparkSession, path: str, glob: str = "*.csv", sep: str
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One copy of each identical row (a file delivered twice); lines typed twice stay twice."""
-    return raw.dropDuplicates()
+    """One copy of each identical row (a file delivered twice); lines typed twice stay twice.
+
+    Equal lines are brought together first, in parts of bounded size. Otherwise
+    each task would first keep all lines that it reads in memory.
+    """
+    parts = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(raw.count() / LINES_TOGETHER))
+    return raw.repartition(parts, *raw.columns).dropDuplicates()
 
 
 def ingest_new_files(spark: SparkSession, path: str, target: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
