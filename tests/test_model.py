@@ -276,3 +276,16 @@ def test_rare_values_share_a_place(spark):
     got = {r.id: r.features[7:] for r in transform(pre, frame.union(new)).collect()}
     assert pre.dim == 7 + 2 + 2 + 2 + 1 and got[0] == got[1] == got[99] and got[0] != got[5]
     assert all(sum(v) == 4 for v in got.values())
+
+
+@pytest.mark.parametrize("kind", ["logistic", "forest"])
+def test_rows_stay_in_place_while_their_values_are_encoded(spark, kind):
+    values = {c: [float(k % 7) for k in range(60)] for c in NUMERIC} | {c: [f"{c} {k % 3}" for k in range(60)] for c in CATEGORICAL}
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(60), "is_delayed": [k % 2 for k in range(60)], **values}))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # Spark's size estimates count for nothing
+    try:
+        plan = transform(fit_preprocessor(rows, kind), rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("BroadcastHashJoin") == len(CATEGORICAL) and "SortMergeJoin" not in plan
