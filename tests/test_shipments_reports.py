@@ -51,6 +51,20 @@ def test_positions_span_partitions_for_a_hot_group(spark):
         assert [p for *_, p in items] == list(range(1, len(items) + 1))
 
 
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_rows_stay_in_place_once_they_are_sorted(spark, groups):
+    from tidewater.functions.ranking import positions
+
+    df = spark.range(2000).select("id", (F.col("id") % 3).alias("g"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # Spark's size estimates count for nothing
+    try:
+        plan = positions(df, groups, [F.col("id").desc()])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_dataset_profile_against_pandas(spark, sf001):
     import numpy as np
     import pandas as pd
