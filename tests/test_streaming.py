@@ -84,6 +84,16 @@ def test_kpi_refresh_equals_batch_per_month(spark, sf001, tmp_out):
     assert g == w
 
 
+def test_kpi_refresh_puts_the_table_together_once_a_batch(spark, sf0001, tmp_out, monkeypatch):
+    t = _table(sf0001, "shipment_changes")
+    src, made = os.path.join(tmp_out, "src"), []
+    write_files(t.to_pandas().sort_values(["received_at", "change_id"], kind="mergesort"), src, [], schema=t.schema)
+    whole = shipment_changes.current_table
+    monkeypatch.setattr(shipment_changes, "current_table", lambda *args: made.append(1) or whole(*args))
+    kpi_refresh.run(spark, src, *(spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("shipments", "vessel_registry", "messages")), os.path.join(tmp_out, "state"))
+    assert len(made) == 1
+
+
 @pytest.mark.parametrize("cuts", [[0.3], [0.1, 0.2, 0.9]])
 def test_streamed_scores_equal_batch_scoring_after_a_stop(spark, sf0001, tmp_out, cuts):
     from tidewater.operators.ml.score import score_open

@@ -41,14 +41,9 @@ def refresh_periods(spark: SparkSession, table: DataFrame, registry: DataFrame,
     rows = _live_with_carrier(spark, table, registry, state_dir).withColumn(PERIOD, _period())
     rows = rows.filter(F.col(PERIOD).isin(periods))
     out = kpi.dashboard_by(rows, PERIOD)
-    # a touched month left without rows gets n = 0 markers so its old figures are replaced
-    marker = spark.createDataFrame([(p,) for p in periods], f"{PERIOD} string").join(
-        out.select(PERIOD).distinct(), PERIOD, "left_anti"
-    ).select(
-        PERIOD, F.inline(F.array(*[F.struct(F.lit(k).alias("kpi_id"), F.lit(None).cast("double").alias("value"),
-                                             F.lit(0).cast("long").alias("n")) for k in kpi.KPI_IDS])),
-    ).withColumn("level", F.lit(None).cast("string"))
-    out = out.select(PERIOD, "kpi_id", "value", "n", "level").unionByName(marker)
+    # a touched month left without rows gets n = 0 so its old figures are replaced
+    touched = spark.createDataFrame([(p, k) for p in periods for k in kpi.KPI_IDS], f"{PERIOD} string, kpi_id string")
+    out = touched.join(out, [PERIOD, "kpi_id"], "left").select(PERIOD, "kpi_id", "value", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "level")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(sub(state_dir, "kpis"))
 
 
@@ -64,18 +59,14 @@ def run(spark: SparkSession, source_dir: str, base: DataFrame, registry: DataFra
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select(F.col("shipment_id").alias("id")).distinct().cache()
-        before = sc.current_table(spark, base, state_dir).join(ids, "id", "left_semi").select(_period().alias(PERIOD))
-        before_periods = {r[PERIOD] for r in before.distinct().collect()}
         sc.apply_batch(spark, batch, base, registry, messages, state_dir, n_buckets)
-        table = sc.current_table(spark, base, state_dir)
-        after = table.join(ids, "id", "left_semi").select(_period().alias(PERIOD))
-        # after a stop the table may be ahead of the KPIs, so every month the shipments were ever in counts as touched
-        log = spark.read.parquet(sub(state_dir, "log")).withColumn("id", F.col("shipment_id"))
-        for rows in (base, log):
-            after = after.union(rows.join(ids, "id", "left_semi").select(_period().alias(PERIOD)))
-        periods = sorted(p for p in before_periods | {r[PERIOD] for r in after.distinct().collect()} if p is not None)
+        # An ETD comes from the stored row or a change, so these name every month that the shipments were ever in. All
+        # of them count as touched, as the table may be ahead of the KPIs after a stop.
+        log = spark.read.parquet(sub(state_dir, "log")).select(F.col("shipment_id").alias("id"), "etd")
+        etds = base.select("id", "etd").unionByName(log).join(ids, "id", "left_semi")
+        periods = sorted(r[PERIOD] for r in etds.select(_period().alias(PERIOD)).distinct().collect() if r[PERIOD] is not None)
         if periods:
-            refresh_periods(spark, table, registry, state_dir, periods)
+            refresh_periods(spark, sc.current_table(spark, base, state_dir), registry, state_dir, periods)
         ids.unpersist()
 
     q = (
