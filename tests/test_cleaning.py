@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import etl
 from tidewater.plans import cleaning, load_sql, loading
+from tidewater.sources import raw_files
 from tests import cleaning_rowwise as ref
 from tests.oracle import assert_same
 
@@ -315,3 +316,10 @@ def test_lines_of_a_busy_route_or_carrier_are_not_brought_to_one_task(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len({r.task for r in rows}) == 4
     assert {(r.transit_time is None, r.volume_booked, r.charged_volume) for r in rows} == {(False, 5.0, 5.0)}
+
+
+def test_loaded_lines_are_sorted_in_parts_of_bounded_size(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(raw_files, "LINES_TOGETHER", 50)
+    loaded = loading.load_cleaned_shipments(spark, sf0001)
+    parts = [r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions")) and max(parts) < 200

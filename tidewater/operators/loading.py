@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import french_month_name
 from tidewater.functions.ranking import positions
 from tidewater.functions.text import clean_title, clean_upper
+from tidewater.sources.raw_files import parts_of
 
 CONTROL_ROLE = "tour de contrôle"
 ADMIN_LOGIN = "admin"
@@ -109,7 +110,8 @@ def load_cleaned(cleaned: DataFrame, registry: DataFrame, users: DataFrame, role
     admin = users.filter(F.col("login") == ADMIN_LOGIN).agg(F.min("id").alias("_admin"))
     # both are small beside the lines, and a few operators have most lines
     rows = kept.join(F.broadcast(vid), ["vessel", "carrier"], "left").join(F.broadcast(op_keys), "operateur", "left").crossJoin(F.broadcast(admin))
-    numbered = positions(rows, [], [F.col("source_file").asc(), F.col("line_no").asc(), F.xxhash64(*rows.columns).asc()], "_pos")
+    in_order = [F.col("source_file").asc(), F.col("line_no").asc(), F.xxhash64(*rows.columns).asc()]
+    numbered = positions(rows, [], in_order, "_pos", num_partitions=parts_of(cleaned))
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
     now = loaded_at if loaded_at is not None else F.current_timestamp()
     month = F.coalesce(F.col("month"), french_month_name(F.month("etd")))

@@ -30,7 +30,7 @@ RAW_VALUE_COLUMNS = (
     "charged_volume", "month", "operateur",
 )
 
-#: Lines that one task compares with each other, about.
+#: Lines that one task compares with each other or sorts, about.
 LINES_TOGETHER = 200_000
 
 
@@ -80,14 +80,18 @@ def read_delimited(spark: SparkSession, path: str, glob: str = "*.csv", sep: str
     return parsed.select("source_path", name, "line_no", *[F.col(f"r.{c}") for c in RAW_VALUE_COLUMNS])
 
 
+def parts_of(lines: DataFrame) -> int:
+    """Parts to cut ``lines`` into, so that the memory of a task doesn't grow with them."""
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines.count() / LINES_TOGETHER))
+
+
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One copy of each identical row (a file delivered twice); lines typed twice stay twice.
 
     Equal lines are brought together first, in parts of bounded size. Otherwise
     each task would first keep all lines that it reads in memory.
     """
-    parts = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(raw.count() / LINES_TOGETHER))
-    return raw.repartition(parts, *raw.columns).dropDuplicates()
+    return raw.repartition(parts_of(raw), *raw.columns).dropDuplicates()
 
 
 def ingest_new_files(spark: SparkSession, path: str, target: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
