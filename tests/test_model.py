@@ -129,6 +129,32 @@ def test_neighbours_are_found_across_the_cells_of_a_large_table(spark):
     assert np.mean([got[i][4] <= fifth[i] + 1e-9 for i in range(len(points))]) >= 0.9
 
 
+def test_new_delayed_rows_are_made_where_their_neighbours_are_found(spark):
+    from tidewater.operators.ml import smote
+
+    # made-up points, a quarter of them delayed
+    draw = np.random.default_rng(9)
+    rows = pd.DataFrame({"id": range(200), "features": draw.standard_normal((200, 3)).tolist(), "is_delayed": [int(k % 4 == 0) for k in range(200)]})
+    frame = spark.createDataFrame(rows)
+    many, few = (smote.oversample(frame, ratio, with_provenance=True) for ratio in (0.8, 0.5))
+    above = many._jdf.queryExecution().executedPlan().toString().split("FlatMapGroupsInArrow")
+    assert len(above) == 2 and "Join" not in above[0] and "Exchange" not in above[0]
+    many, few = (made.toPandas().set_index("id").sort_index(ascending=False) for made in (many, few))
+    assert many.index.tolist() == list(range(-1, -71, -1)) and few.index.tolist() == list(range(-1, -26, -1))
+    assert many.loc[few.index, ["x_id", "y_id", "gap"]].equals(few[["x_id", "y_id", "gap"]])
+    for r in many.itertuples():
+        x, y = (np.array(rows["features"][k]) for k in (r.x_id, r.y_id))
+        assert np.allclose(r.features, x + r.gap * (y - x))
+
+
+def test_stored_rows_are_deleted_after_their_last_use(spark):
+    from tidewater.session import store
+
+    with store(spark, "test") as kept:
+        assert kept.keep(spark.range(5)).count() == 5 and os.listdir(kept.path)
+    assert not os.path.exists(kept.path)
+
+
 def test_too_few_delayed_rows_are_an_error(spark):
     from tidewater.operators.ml import smote
 
