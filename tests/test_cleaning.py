@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -256,6 +256,15 @@ def test_run_counters_agree_with_the_single_steps(spark, sf0001):
     }
 
 
+def test_delay_measures_equal_a_whole_run_and_store_only_what_they_need(spark, odd, monkeypatch):
+    stored, keep = [], cleaning._materialized
+    monkeypatch.setattr(cleaning, "_materialized", lambda df: stored.append(set(df.columns)) or keep(df))
+    got = cleaning.derive_delay_measures(spark, odd)
+    assert len(stored) == 2 and not {"vessel", "operateur", "frequency"} & set.union(*stored)
+    whole = etl.clean_lines(spark.read.parquet(f"{odd}/shipment_file.parquet"), materialize=keep).select(*got.columns)
+    assert Counter(map(repr, got.collect())) == Counter(map(repr, whole.collect()))
+
+
 def test_missing_values_after_cleaning_agree_with_the_single_steps(spark, odd):
     got = {(r.column, r.origin): r.n_missing for r in cleaning.cleaned_missing_values(spark, odd).collect()}
     steps = {

derive_delay_measures: clean and store only the columns that the measures need

Symptom: the measures took far more CPU than their few columns need.
Evidence: for 1,085,000 lines, a third of the CPU went into cleaning and storing texts such as vessel and operator names that no measure uses, and all lines were stored three times.
Fix: columns without a part in the measures are left out before the first storing, and volumes are parsed before the second, which makes the third needless.
Effect: at 1 GB of input CPU 792 -> 856 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 26 -> 38 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4494 -> 3490 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.00 GB, longest task 96 -> 93 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 910 -> 763 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -16,6 +16,8 @@ from tidewater.sources.raw_files import distinct_lines
 from tidewater.sources.tables import read_table
 
 LINEAGE = list(etl.LINEAGE)
+#: Columns that the delay measures are made from.
+MEASURED = (*LINEAGE, "carrier", "port_of_loading", "port_of_discharge", "transit_time", *etl.DATE_COLUMNS, *etl.VOLUME_COLUMNS)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +53,10 @@ def parse_raw_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.parse_volumes(_raw(spark, data_dir)).select(*LINEAGE, *etl.VOLUME_COLUMNS)
 
 
-def _with_transit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return etl.impute_transit_time(_materialized(etl.parse_transit(etl.normalize_text(_raw(spark, data_dir)))))
+def _with_transit(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """Lines with their transit time filled; only ``columns`` are cleaned and stored."""
+    lines = etl.parse_transit(etl.normalize_text(_raw(spark, data_dir)))
+    return etl.impute_transit_time(_materialized(lines.select(*columns)))
 
 
 def impute_transit_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +81,14 @@ def year_repairs_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot([], counts.columns, "rule", "n_cells").withColumn("rule", F.col("rule").cast("int"))
 
 
-def _swapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = etl.parse_dates(_with_transit(spark, data_dir))
+def _repaired(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    df = etl.parse_dates(_with_transit(spark, data_dir, columns))
     df, _, _ = etl.repair_years_with_log(df)
-    return _materialized(etl.repair_swaps(df))
+    return etl.repair_swaps(df)
+
+
+def _swapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _materialized(_repaired(spark, data_dir))
 
 
 def repair_swapped_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +154,8 @@ def derive_period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_delay_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _swapped(spark, data_dir)
-    df = _materialized(etl.parse_volumes(df))
+    df = etl.parse_volumes(_repaired(spark, data_dir, MEASURED))
+    df = _materialized(df.drop("port_of_loading", "port_of_discharge", "_atd_swapped", "_etd_swapped"))
     df = etl.impute_volumes(df)
     df = etl.derive_delay_measures(df)
     return df.select(*LINEAGE, "eta_deviation", "etd_deviation", "is_delayed", "volume_ratio_loaded",
